@@ -132,32 +132,42 @@ def with_running_sums(
     values: dict[str, Column],
     inclusive: bool = False,
     spread: Sequence[str] = (),
+    how: str = "sum",
 ) -> DataFrame:
-    """Add, for each ``out -> expr`` in ``values``, the sum of ``expr`` over
-    the rows of the same key before this row in ``order`` (and the row
-    itself when ``inclusive``). NULL keys are summed as one group per slice
-    only; callers give them their own meaning.
+    """Add, for each ``out -> expr`` in ``values``, the sum (``how='sum'``)
+    or maximum (``how='max'``) of ``expr`` over the rows of the same key
+    before this row in ``order`` (and the row itself when ``inclusive``).
+    Sums start at 0; a maximum over no rows is NULL. Rows with a NULL key
+    are only scanned within their slice; callers give them their own meaning.
     """
     keys, order = list(keys), list(order)
     sliced = with_slices(df, keys, order[0], spread)
     part = keys + [SLICE]
     tmp = {out: f"_v_{i}" for i, out in enumerate(values)}
-    sliced = sliced.withColumns({tmp[o]: F.coalesce(e.cast("long"), F.lit(0)) for o, e in values.items()})
+    if how == "sum":
+        agg, zero = F.sum, F.lit(0)
+        sliced = sliced.withColumns({tmp[o]: F.coalesce(e.cast("long"), zero) for o, e in values.items()})
+    elif how == "max":
+        agg, zero = F.max, None
+        sliced = sliced.withColumns({tmp[o]: e for o, e in values.items()})
+    else:
+        raise ValueError(f"unknown scan {how!r}")
     frame_end = Window.currentRow if inclusive else -1
     w = (
         Window.partitionBy(*part)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    inner = sliced.withColumns({f"_in{t}": F.coalesce(F.sum(t).over(w), F.lit(0)) for t in tmp.values()})
     across = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*part).agg(*[F.sum(t).alias(f"_tot{t}") for t in tmp.values()])
-    offsets = totals.select(
-        *part, *[F.coalesce(F.sum(f"_tot{t}").over(across), F.lit(0)).alias(f"_off{t}") for t in tmp.values()]
-    )
+    inner = sliced.withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
+    totals = sliced.where(~_any_null(keys)).groupBy(*part).agg(*[agg(t).alias(f"_tot{t}") for t in tmp.values()])
+    offsets = totals.select(*part, *[agg(f"_tot{t}").over(across).alias(f"_off{t}") for t in tmp.values()])
     joined = inner.join(offsets, on=part, how="left")
-    result = joined.withColumns(
-        {o: F.col(f"_in{t}") + F.coalesce(F.col(f"_off{t}"), F.lit(0)) for o, t in tmp.items()}
-    )
+    if how == "sum":
+        combined = {
+            o: F.coalesce(F.col(f"_in{t}"), zero) + F.coalesce(F.col(f"_off{t}"), zero) for o, t in tmp.items()
+        }
+    else:
+        combined = {o: F.greatest(F.col(f"_in{t}"), F.col(f"_off{t}")) for o, t in tmp.items()}
     drop = [SLICE] + [c for t in tmp.values() for c in (t, f"_in{t}", f"_off{t}")]
-    return result.drop(*drop)
+    return joined.withColumns(combined).drop(*drop)

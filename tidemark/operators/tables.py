@@ -21,3 +21,19 @@ def insert_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFram
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows and columns of the catalog table ``name`` (never pasted into SQL)."""
     return spark.table(name)
+
+
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create the namespace ``name`` unless it exists."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": name})
+
+
+def create_table(spark: SparkSession, name: str, columns: str, if_absent: bool = False) -> None:
+    """Create an empty Parquet table with the declared ``columns``.
+
+    With ``if_absent`` an existing table is left alone, its schema not
+    compared. The table name is bound as an identifier, never pasted.
+    """
+    guard = "IF NOT EXISTS " if if_absent else ""
+    spark.sql(f"CREATE TABLE {guard}IDENTIFIER(:name) ({columns}) USING parquet", args={"name": name})
