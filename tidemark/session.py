@@ -45,3 +45,28 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, below the shared folder."""
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable in Python workers, once per application.
+
+    Operators that run Python inside tasks call this. The package is zipped
+    on the driver and handed to ``SparkContext.addPyFile``, which serves it
+    to every executor, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "tidemark"), "zip", root_dir=os.path.dirname(package_dir), base_dir="tidemark"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
