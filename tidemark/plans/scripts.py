@@ -1,0 +1,53 @@
+"""SQL load-script jobs over ``sql_scripts`` (script_id, path, text)."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.operators.tables import ensure_database
+from tidemark.session import new_run_dir, read_table
+from tidemark.sources import sql_scripts as S
+
+LOADED_SCHEMA = "script_id bigint, table_name string, id int, val string"
+FAILURES_SCHEMA = "script_id bigint, statement_no int"
+
+
+def _run(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Run every script on a catalog without its tables, store the loaded
+    rows and the failure report, then drop the tables the run created."""
+    scripts = [(r["script_id"], r["text"]) for r in read_table(spark, data_dir, "sql_scripts").select("script_id", "text").collect()]
+    names = {n for _, t in scripts for s in S.split_statements(t) if (n := S._created_table(s))}
+    clash = [n for n in names if spark.catalog.tableExists(n)]
+    if clash:
+        raise RuntimeError(f"load-script tables already exist: {sorted(clash)[:5]}")
+    for db in {n.split(".")[0] for n in names if "." in n}:
+        ensure_database(spark, db)
+    run = new_run_dir(spark, "sql_script_load")
+    loaded, failures = os.path.join(run, "loaded"), os.path.join(run, "failures")
+    results: list[S.ScriptResult] = []
+    try:
+        results = S.run_scripts(spark, scripts)
+        rows = S.script_tables(spark, results)
+        if rows is None:
+            rows = spark.createDataFrame([], LOADED_SCHEMA)
+        rows.write.parquet(loaded)
+        failed = [(r.script_id, r.failed_statement) for r in results if r.failed_statement is not None]
+        spark.createDataFrame(failed, FAILURES_SCHEMA).write.parquet(failures)
+    finally:
+        for r in results:
+            for name in r.tables:
+                spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+    return loaded, failures
+
+
+def sql_script_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    loaded, _ = _run(spark, data_dir)
+    return spark.read.parquet(loaded)
+
+
+def script_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, failures = _run(spark, data_dir)
+    return spark.read.parquet(failures)

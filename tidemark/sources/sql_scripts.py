@@ -1,0 +1,199 @@
+"""Run stored SQL load scripts with Spark SQL, statement by statement.
+
+A statement ends at a semicolon outside string literals and comments
+(``'...'`` with ``''`` for a quote; ``--`` to the end of the line; ``/* */``).
+Text holding only comments and white space is not a statement.
+
+Every statement runs through ``spark.sql`` in text order, and the first
+failure stops the script with the earlier statements applied. Inserting one
+row list per job would be slow, so consecutive ``INSERT ... VALUES``
+statements into the same table and columns are sent as one multi-row insert
+(as JDBC batching does). Each insert is atomic in Spark, so when a batch
+fails it is bisected: the first half is retried, and the second only if the
+first succeeded. The applied rows and the failing statement are then exactly
+those of one-by-one execution, in a handful of jobs per script. Scripts are
+independent and run concurrently from driver threads.
+"""
+
+from __future__ import annotations
+
+import re
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_WORD = re.compile(r"[A-Za-z_]")
+_CREATE = re.compile(r"create\s+table\s+(?:if\s+not\s+exists\s+)?([^\s(]+)", re.IGNORECASE)
+
+
+@dataclass
+class Statement:
+    number: int
+    text: str
+    code: str
+    values_at: int | None
+
+    @property
+    def insert_head(self) -> str | None:
+        """Normalised ``INSERT INTO t (cols)`` part, when it is a VALUES insert."""
+        if self.values_at is None or not self.code[:6].lower() == "insert":
+            return None
+        return " ".join(self.code[: self.values_at].lower().split())
+
+    @property
+    def rows_text(self) -> str:
+        return self.code[self.values_at + len("values"):]
+
+
+def split_statements(text: str) -> list[Statement]:
+    """The script's statements in text order, numbered from 1."""
+    out: list[Statement] = []
+    i, n = 0, len(text)
+    start = 0
+    code_start: int | None = None
+    values_at: int | None = None
+    depth = 0
+
+    def finish(end: int) -> None:
+        nonlocal code_start, values_at, depth
+        if code_start is not None:
+            body = text[code_start:end]
+            rel = (values_at - code_start) if values_at is not None else None
+            out.append(Statement(len(out) + 1, text[start:end], body.rstrip(), rel))
+        code_start, values_at, depth = None, None, 0
+
+    while i < n:
+        ch = text[i]
+        if ch == "-" and text.startswith("--", i):
+            j = text.find("\n", i)
+            i = n if j < 0 else j + 1
+            continue
+        if ch == "/" and text.startswith("/*", i):
+            j = text.find("*/", i + 2)
+            i = n if j < 0 else j + 2
+            continue
+        if ch == ";":
+            finish(i)
+            i += 1
+            start = i
+            continue
+        if ch.isspace():
+            i += 1
+            continue
+        if code_start is None:
+            code_start = i
+        if ch == "'":
+            i += 1
+            while i < n:
+                if text[i] == "'":
+                    if i + 1 < n and text[i + 1] == "'":
+                        i += 2
+                        continue
+                    break
+                i += 1
+            i += 1
+            continue
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif _WORD.match(ch):
+            j = i
+            while j < n and (text[j].isalnum() or text[j] == "_"):
+                j += 1
+            if values_at is None and depth == 0 and text[i:j].lower() == "values":
+                values_at = i
+            i = j
+            continue
+        i += 1
+    finish(n)
+    return out
+
+
+def _created_table(stmt: Statement) -> str | None:
+    m = _CREATE.match(stmt.code)
+    return m.group(1) if m else None
+
+
+def _try(spark: SparkSession, sql: str) -> bool:
+    try:
+        spark.sql(sql)
+        return True
+    except Exception:
+        return False
+
+
+def _insert_batch(spark: SparkSession, batch: list[Statement]) -> int | None:
+    """Apply a batch of inserts of one head; return the number of the first
+    failing statement, or None. Statements before it are applied."""
+    sql = batch[0].code[: batch[0].values_at] + " VALUES " + "\n,".join(s.rows_text for s in batch)
+    if _try(spark, sql):
+        return None
+    if len(batch) == 1:
+        return batch[0].number
+    mid = len(batch) // 2
+    failed = _insert_batch(spark, batch[:mid])
+    return failed if failed is not None else _insert_batch(spark, batch[mid:])
+
+
+@dataclass
+class ScriptResult:
+    script_id: int
+    tables: list[str]
+    failed_statement: int | None
+
+
+def run_script(spark: SparkSession, script_id: int, text: str) -> ScriptResult:
+    """Run one script; stop at its first failing statement."""
+    statements = split_statements(text)
+    created: list[str] = []
+    i = 0
+    while i < len(statements):
+        stmt = statements[i]
+        head = stmt.insert_head
+        if head is None:
+            if not _try(spark, stmt.code):
+                return ScriptResult(script_id, created, stmt.number)
+            name = _created_table(stmt)
+            if name:
+                created.append(name)
+            i += 1
+            continue
+        j = i
+        while j < len(statements) and statements[j].insert_head == head:
+            j += 1
+        failed = _insert_batch(spark, statements[i:j])
+        if failed is not None:
+            return ScriptResult(script_id, created, failed)
+        i = j
+    return ScriptResult(script_id, created, None)
+
+
+def run_scripts(spark: SparkSession, scripts: list[tuple[int, str]], threads: int = 8) -> list[ScriptResult]:
+    """Run independent scripts concurrently, each statement by statement."""
+    if not scripts:
+        return []
+    with ThreadPoolExecutor(max_workers=min(threads, len(scripts))) as pool:
+        return list(pool.map(lambda s: run_script(spark, s[0], s[1]), scripts))
+
+
+def script_tables(spark: SparkSession, results: list[ScriptResult]) -> DataFrame | None:
+    """Rows of every table the scripts created, tagged with script and name."""
+    frames = [
+        spark.table(name).select(
+            F.lit(r.script_id).cast("bigint").alias("script_id"),
+            F.lit(name).alias("table_name"),
+            F.col("id").cast("int").alias("id"),
+            F.col("val").cast("string").alias("val"),
+        )
+        for r in results
+        for name in r.tables
+    ]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
