@@ -1,21 +1,36 @@
 """Versioned tables on shared storage.
 
-A table is a folder with one sub-folder per version and an append-only
-commit log. A version becomes visible only when its log entry is written,
-after its data write succeeded, so readers never see a half-written
-version, and the previous version stays readable for a retry.
+A table is a folder with one sub-folder per version and a commit log of
+one small JSON file per version. A version becomes visible only when its
+log file is written, after its data write succeeded, so readers never see a
+half-written version, and the previous version stays readable for a retry.
+The log is read and written through ``pyarrow.fs``, so local, HDFS and
+object-store paths work and a commit costs no Spark job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version long, path string, committed_at string, note string"
+
+def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The pyarrow filesystem and path for a Spark path or URI."""
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    if "://" not in uri:
+        uri = os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
+def path_exists(uri: str) -> bool:
+    fs, path = filesystem(uri)
+    return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
 class VersionedTable:
@@ -24,41 +39,66 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.log_path = os.path.join(root, "_commits")
+        self.fs, self.fs_root = filesystem(root)
+        self.log_dir = f"{self.fs_root}/_commits"
+        self._entries = self._load_log()
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except Exception:
-            return None
+    def _load_log(self) -> list[dict]:
+        info = self.fs.get_file_info(self.log_dir)
+        if info.type == pafs.FileType.NotFound:
+            return []
+        entries = []
+        for f in self.fs.get_file_info(pafs.FileSelector(self.log_dir)):
+            if f.base_name.endswith(".json"):
+                with self.fs.open_input_stream(f.path) as src:
+                    entries.append(json.loads(src.read().decode("utf-8")))
+        return sorted(entries, key=lambda e: e["version"])
 
     def current(self) -> tuple[int, str] | None:
         """(version, path) of the latest committed version, or None."""
-        log = self._log()
-        if log is None:
+        if not self._entries:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        return (row["version"], row["path"]) if row else None
+        e = self._entries[-1]
+        return e["version"], e["path"]
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return bool(self._entries)
 
-    def register(self, path: str, note: str = "registered") -> int:
+    def register(self, path: str, note: str = "registered", batch: int | None = None) -> int:
         """Make existing Parquet data at ``path`` the next version, no copy."""
-        cur = self.current()
-        version = (cur[0] + 1) if cur else 1
-        stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-        entry = self.spark.createDataFrame([(version, path, stamp, note)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.log_path)
+        version = self._entries[-1]["version"] + 1 if self._entries else 1
+        entry = {
+            "version": version,
+            "path": path,
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "note": note,
+            "batch": batch,
+        }
+        self.fs.create_dir(self.log_dir, recursive=True)
+        name = f"{self.log_dir}/{version:020d}.json"
+        staging = f"{self.log_dir}/.{version:020d}.{uuid.uuid4().hex}.tmp"
+        with self.fs.open_output_stream(staging) as out:
+            out.write(json.dumps(entry).encode("utf-8"))
+        self.fs.move(staging, name)
+        self._entries.append(entry)
         return version
 
-    def commit(self, df: DataFrame, note: str = "commit") -> str:
-        """Write ``df`` as a new version; switch readers only after success."""
+    def commit(self, df: DataFrame, note: str = "commit", batch: int | None = None) -> str:
+        """Write ``df`` as a new version; switch readers only after success.
+
+        ``batch`` tags the version with the stream batch that produced it, so
+        a batch replayed after a restart can see that it was already applied.
+        """
         path = os.path.join(self.root, "versions", uuid.uuid4().hex)
         df.write.parquet(path)
-        self.register(path, note)
+        self.register(path, note, batch)
         return path
 
+    def last_batch(self) -> int | None:
+        """The highest stream batch already committed, or None."""
+        batches = [e["batch"] for e in self._entries if e.get("batch") is not None]
+        return max(batches) if batches else None
+
     def read(self) -> DataFrame:
         cur = self.current()
         if cur is None:
