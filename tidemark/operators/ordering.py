@@ -104,17 +104,18 @@ def with_neighbor(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     fields = order + [c for c in carry if c not in order]
-    sliced = with_slices(df, keys, order[0], spread)
+    pre = with_slices(df, keys, order[0], spread)
     part = keys + [SLICE]
-    if dedup_on is not None:
-        sliced = sliced.repartition(*part).dropDuplicates(part + list(dedup_on))
+    sliced = pre.repartition(*part).dropDuplicates(part + list(dedup_on)) if dedup_on is not None else pre
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     step = F.lead if direction == "next" else F.lag
     inner = sliced.withColumn("_in", step(packed).over(w))
     edge_agg = F.min if direction == "next" else F.max
+    # Copies cannot change a slice's first or last row, so the summary is
+    # taken before the shuffle and combined map-side.
     edges = (
-        sliced.where(~_any_null(keys))
+        pre.where(~_any_null(keys))
         .groupBy(*part)
         .agg(edge_agg(packed).alias("_edge"))
         .withColumn("_cross", step("_edge").over(Window.partitionBy(*keys).orderBy(SLICE)))
