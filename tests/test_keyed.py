@@ -7,7 +7,10 @@ import pytest
 from tests.conftest import data_dir
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 from tests.models import replay
+from collections import Counter
+
 from tidemark.operators import keyed as K
+from tidemark.operators.tables import bag_difference
 from tidemark.plans import keyed as P
 from tidemark.plans import keyed_sql as S
 
@@ -108,3 +111,23 @@ def test_requests_split_in_batches_give_the_same_table(spark):
     first = K.apply_requests(table, reqs.where(f"requested_at < '{cut}'"))
     both = K.apply_requests(first, reqs.where(f"requested_at >= '{cut}'"))
     assert_same_bag(spark_rows(both), spark_rows(K.apply_requests(table, reqs)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_table_diff_equals_the_model(spark, scale):
+    d = data_dir(scale)
+    table = duck_rows("select id, val from keyed_rows", d)
+    requests = duck_rows("select request_id, op, id, val, requested_at from key_requests", d)
+    final, _ = replay(table, requests)
+    before, after = Counter(table), Counter(final)
+    expected = [(i, v, "added", n) for (i, v), n in (after - before).items()]
+    expected += [(i, v, "removed", n) for (i, v), n in (before - after).items()]
+    assert_same_bag(spark_rows(P.keyed_table_diff(spark, d)), expected)
+
+
+def test_bag_difference_counts_copies_and_matches_nulls(spark):
+    schema = "id int, val string"
+    before = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (None, None), (2, "b")], schema)
+    after = spark.createDataFrame([(1, "a"), (None, None), (None, None), (3, None)], schema)
+    got = spark_rows(bag_difference(before, after, ["id", "val"]))
+    assert_same_bag(got, [(1, "a", "removed", 2), (None, None, "added", 1), (2, "b", "removed", 1), (3, None, "added", 1)])

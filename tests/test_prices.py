@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 from tidemark.operators import history_checks as checks
-from tidemark.operators.scd2 import scd2_apply, scd2_as_of, scd2_build, scd2_current
+from tidemark.operators.intervals import point_in_interval_join
+from tidemark.operators.scd2 import scd2_apply, scd2_as_of, scd2_build, scd2_current, scd2_latest_answer
 from tidemark.plans import prices as P
 from tidemark.plans import prices_sql as S
+from tidemark.plans.store import VersionedTable
+from tidemark.session import new_run_dir
 
 ORACLE = [
     (P.price_history_build, S.PRICE_HISTORY_BUILD),
@@ -37,6 +40,9 @@ ORACLE = [
     (P.late_changes, S.LATE_CHANGES),
     (P.history_as_known, S.HISTORY_AS_KNOWN),
     (P.ts_text_roundtrip, S.TS_TEXT_ROUNDTRIP),
+    (P.price_latest_answer, S.PRICE_LATEST_ANSWER),
+    (P.price_change_activity, S.PRICE_CHANGE_ACTIVITY),
+    (P.history_version_restore, S.HISTORY_AS_KNOWN),
 ]
 
 
@@ -52,6 +58,12 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql):
     assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
 
 
+@pytest.mark.parametrize("job,sql", ORACLE[-3:], ids=[j.__name__ for j, _ in ORACLE[-3:]])
+def test_latest_answer_activity_and_restore_on_odd_rows(spark, job, sql):
+    d = data_dir("odd")
+    assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
+
+
 @pytest.mark.parametrize("job,sql", [ORACLE[0], ORACLE[1], ORACLE[9], ORACLE[16], ORACLE[17], ORACLE[18]], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_hot_key_slicing_keeps_results(spark, job, sql):
     """Forcing every product above a tiny threshold to be cut into time
@@ -210,3 +222,53 @@ def test_overlap_pairs_on_made_up_versions(spark):
     df = spark.createDataFrame(rows, "name string, start_dt timestamp_ntz, end_dt timestamp_ntz")
     got = {r["name"]: r["overlap_pairs"] for r in checks.overlap_pairs(df).collect()}
     assert got == {"x": 4}
+
+
+def test_latest_answer_prefers_latest_start_then_change(spark):
+    # Made-up overlapping versions of one product, and one probe with no answer.
+    versions = [
+        (None, "x", 100, T("18:00:00"), OPEN),
+        (11, "x", 200, T("18:05:00"), OPEN),
+        (12, "x", 300, T("18:05:00"), T("18:30:00")),
+        (13, "x", 400, T("18:20:00"), T("18:10:00")),
+        (None, "y", 7, T("18:00:00"), OPEN),
+        (None, "y", 8, T("18:00:00"), OPEN),
+    ]
+    probes = [(1, "x", T("18:04:00")), (2, "x", T("18:06:00")), (3, "x", T("18:25:00")), (4, "y", T("19:00:00")),
+              (5, "z", T("18:00:00"))]
+    history = spark.createDataFrame(versions, "change_id bigint, name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz")
+    asked = spark.createDataFrame(probes, "probe_id bigint, name string, at timestamp_ntz")
+    answers = point_in_interval_join(asked, history, "name", "at", "start_dt", "end_dt")
+    got = {r["probe_id"]: (r["change_id"], r["price"]) for r in scd2_latest_answer(answers).collect()}
+    assert got == {1: (None, 100), 2: (12, 300), 3: (12, 300), 4: (None, 8)}
+
+
+def test_change_activity_counts_late_and_repeated_prices(spark):
+    # Made-up log: batch 2 brings a change older than batch 1's; repeats are
+    # judged in (ts, change_id) order over the whole log, so the late change
+    # 3 sits between 1 and 2.
+    rows = [
+        (0, "tea", 500, T("17:30:00"), 1),
+        (1, "tea", 500, T("18:00:00"), 1),
+        (2, "tea", 500, T("18:10:00"), 1),
+        (3, "tea", 600, T("18:05:00"), 2),
+        (3, "tea", 600, T("18:05:00"), 2),
+        (4, "tea", 500, T("18:20:00"), 2),
+        (5, None, 1, T("18:00:00"), 2),
+    ]
+    log = spark.createDataFrame(rows, "change_id bigint, name string, price int, ts timestamp_ntz, batch_no int")
+    stored = spark.createDataFrame([("tea", 400, T("17:00:00"), OPEN)], "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz")
+    got = {(r["name"], r["batch_no"]): tuple(r)[2:] for r in checks.change_activity(stored, log).collect()}
+    assert got == {("tea", 1): (3, 0, 1, 0.0, 1 / 3), ("tea", 2): (2, 1, 1, 0.5, 0.5)}
+
+
+def test_restore_commits_an_earlier_version_without_copying(spark):
+    d = data_dir("sf0.001")
+    table = VersionedTable(spark, new_run_dir(spark, "restore_test"))
+    table.register(f"{d}/price_history.parquet", "stored")
+    table.commit(P.maintained_history(spark, d), "applied")
+    table.restore(1)
+    assert table.versions() == [1, 2, 3]
+    assert table.path_of(3) == table.path_of(1)
+    assert_same_bag(spark_rows(table.read()), spark_rows(P.stored_history(spark, d)))
+    assert table.read(2).count() > table.read().count()

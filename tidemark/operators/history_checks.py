@@ -139,3 +139,29 @@ def late_changes(history: DataFrame, changes: DataFrame, key: str = "name") -> D
     return bounded.where(F.coalesce(F.col("ts") < F.col("bound_ts"), F.lit(False))).select(
         "change_id", key, "ts", "batch_no", "bound_ts"
     )
+
+
+def change_activity(history: DataFrame, changes: DataFrame, key: str = "name") -> DataFrame:
+    """Per key and load batch: the distinct changes, how many of them were
+    late (as in ``late_changes``) and how many repeated the key's previous
+    price (as in ``unchanged_versions``), with both shares.
+
+    Lateness comes from the per-(key, batch) bounds and the previous price
+    from one skew-safe ordered scan, so the log is shuffled once by key
+    before the final aggregate, which is combined map-side.
+    """
+    bounded = late_change_bounds(history, changes, key).select("change_id", key, "price", "ts", "batch_no", "bound_ts")
+    paired = with_neighbor(bounded, [key], ["ts", "change_id"], carry=["price"], direction="prev", out="_prev")
+    late = F.coalesce(F.col("ts") < F.col("bound_ts"), F.lit(False))
+    repeated = F.coalesce(F.col("price") == F.col("_prev")["price"], F.lit(False))
+    per_batch = paired.groupBy(key, "batch_no").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(late).alias("late_changes"),
+        F.count_if(repeated).alias("repeated_prices"),
+    )
+    return per_batch.withColumns(
+        {
+            "late_share": F.col("late_changes") / F.col("changes"),
+            "repeated_share": F.col("repeated_prices") / F.col("changes"),
+        }
+    )

@@ -140,6 +140,17 @@ def scd2_as_of(history: DataFrame, at: str, columns: Sequence[str] = ("name", "p
     return history.where(valid_at("start_dt", "end_dt", ts_literal(at))).select(*columns)
 
 
+def scd2_latest_answer(answers: DataFrame, probe: str = "probe_id") -> DataFrame:
+    """Of the versions that answer a probe (pairs from a point-in-interval
+    join), keep the one with the latest ``start_dt``, then the greatest
+    ``change_id`` (NULL ranks lowest), then price and ``end_dt``. A partial
+    aggregate: a probe met by many versions never gathers them in one task."""
+    best = F.max(F.struct("start_dt", "change_id", "price", "end_dt")).alias("_best")
+    return answers.groupBy(probe).agg(best).select(
+        probe, *[F.col("_best")[c].alias(c) for c in ("change_id", "price", "start_dt", "end_dt")]
+    )
+
+
 def scd2_current(history: DataFrame, columns: Sequence[str] = ("name", "price")) -> DataFrame:
     """The open versions; the clock is never read."""
     return history.where(is_open("end_dt")).select(*columns)

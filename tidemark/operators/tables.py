@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,3 +37,23 @@ def create_table(spark: SparkSession, name: str, columns: str, if_absent: bool =
     """
     guard = "IF NOT EXISTS " if if_absent else ""
     spark.sql(f"CREATE TABLE {guard}IDENTIFIER(:name) ({columns}) USING parquet", args={"name": name})
+
+
+def bag_difference(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose number of copies differs between two versions of a table.
+
+    ``change`` is ``added`` or ``removed`` and ``copies`` says how many copies
+    of the row were added or removed; NULLs compare equal. Both sides go
+    through one aggregate of signed counts (combined map-side), so a row
+    repeated a million times costs one aggregate row and no join is needed.
+    """
+    columns = list(columns)
+    signed = before.select(*columns, F.lit(-1).alias("_sign")).unionByName(
+        after.select(*columns, F.lit(1).alias("_sign"))
+    )
+    delta = signed.groupBy(*columns).agg(F.sum("_sign").cast("bigint").alias("_delta"))
+    return delta.where(F.col("_delta") != 0).select(
+        *columns,
+        F.when(F.col("_delta") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+        F.abs("_delta").alias("copies"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import keyed as K
-from tidemark.operators.tables import create_table, ensure_database, table_scan
+from tidemark.operators.tables import bag_difference, create_table, ensure_database, table_scan
 from tidemark.plans.store import VersionedTable
 from tidemark.session import new_run_dir, read_table
 
@@ -100,3 +100,15 @@ def key_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     K.rejected_requests(requests).write.parquet(os.path.join(run, "rejected_requests"))
     table.commit(K.apply_requests(table.read(), requests), "requests applied")
     return table.read()
+
+
+def keyed_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added and removed by applying the requests: the bag difference
+    between the first and the last committed version of the keyed table,
+    with the number of copies of each row that changed."""
+    requests = key_requests(spark, data_dir)
+    table = VersionedTable(spark, os.path.join(new_run_dir(spark, "keyed_table_diff"), "keyed"))
+    table.register(os.path.join(data_dir, "keyed_rows.parquet"), "starting table")
+    table.commit(K.apply_requests(table.read(), requests), "requests applied")
+    first, last = table.versions()[0], table.versions()[-1]
+    return bag_difference(table.read(first), table.read(last), ["id", "val"])

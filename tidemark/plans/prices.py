@@ -38,6 +38,7 @@ from tidemark.operators.scd2 import (
     scd2_current,
     scd2_during,
     scd2_history,
+    scd2_latest_answer,
     scd2_open,
 )
 from tidemark.operators.tables import insert_defaults as fill_defaults
@@ -121,6 +122,14 @@ def probe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _probe_answers(spark, data_dir).select("probe_id", "change_id", "price", "start_dt", "end_dt")
 
 
+def price_latest_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one answer a reader expects when stored versions overlap: per
+    probe, the valid version with the latest start, then the greatest
+    change_id (a stored row, whose change_id is NULL, ranks below changes).
+    Probes that no version answers are left out."""
+    return scd2_latest_answer(_probe_answers(spark, data_dir))
+
+
 def price_probe_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = read_table(spark, data_dir, "price_probes").select("probe_id", "name", "at")
     answered = _probe_answers(spark, data_dir).select("probe_id")
@@ -173,6 +182,12 @@ def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.late_changes(stored_history(spark, data_dir), change_log(spark, data_dir))
 
 
+def price_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per product and load batch with the share of late and of
+    repeated prices, to watch the feeds."""
+    return checks.change_activity(stored_history(spark, data_dir), change_log(spark, data_dir))
+
+
 def replayed_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The history left by applying the change log one batch at a time, and
     the late changes set aside.
@@ -235,6 +250,20 @@ def history_as_known(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTE
     return scd2_apply(stored_history(spark, data_dir), changes).select(*HISTORY_COLUMNS)
 
 
+def history_version_restore(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTER_BATCH) -> DataFrame:
+    """Roll back a bad load: the history table holds the stored history
+    (version 1), the history known after ``batch`` (version 2) and the
+    whole log applied (version 3); version 2 is restored as version 4,
+    without copying data, and read back."""
+    table = VersionedTable(spark, new_run_dir(spark, "price_history"))
+    table.register(os.path.join(data_dir, "price_history.parquet"), "stored history")
+    good = table.versions()[-1] + 1
+    table.commit(history_as_known(spark, data_dir, batch), f"changes up to batch {batch} applied")
+    table.commit(maintained_history(spark, data_dir), "whole change log applied")
+    table.restore(good, f"roll back to the history after batch {batch}")
+    return table.read()
+
+
 def insert_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each change giving only name and price; both bounds take their
     declared defaults (the load's clock reading, read once, and OPEN)."""

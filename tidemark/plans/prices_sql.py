@@ -78,6 +78,15 @@ FROM price_probes p JOIN ({MAINTAINED_HISTORY}) h
   ON p.name = h.name AND p.at BETWEEN h.start_dt AND h.end_dt
 """
 
+# Per probe, the valid version with the latest start, then greatest change_id.
+PRICE_LATEST_ANSWER = f"""
+SELECT probe_id, change_id, price, start_dt, end_dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY probe_id
+    ORDER BY start_dt DESC, change_id DESC NULLS LAST, price DESC NULLS LAST, end_dt DESC) AS rn
+  FROM ({PROBE_ANSWERS}))
+WHERE rn = 1
+"""
+
 PRICE_PROBE_MISSES = f"""
 SELECT p.probe_id, p.name, p.at FROM price_probes p
 WHERE NOT EXISTS (SELECT 1 FROM ({MAINTAINED_HISTORY}) h
@@ -154,6 +163,17 @@ SELECT c.change_id, c.name, c.ts, c.batch_no, b.bound_ts FROM c JOIN b USING (ch
 WHERE c.ts < b.bound_ts
 """
 
+# Changes, late changes and repeated prices per product and load batch.
+PRICE_CHANGE_ACTIVITY = f"""
+WITH c AS (SELECT DISTINCT change_id, name, batch_no FROM price_changes WHERE name IS NOT NULL)
+SELECT c.name, c.batch_no, count(*) AS changes, count(l.change_id) AS late_changes,
+       count(r.change_id) AS repeated_prices,
+       count(l.change_id) / count(*) AS late_share, count(r.change_id) / count(*) AS repeated_share
+FROM c LEFT JOIN ({LATE_CHANGES}) l ON c.change_id = l.change_id
+LEFT JOIN ({UNCHANGED_PRICE_VERSIONS}) r ON c.change_id = r.change_id
+GROUP BY c.name, c.batch_no
+"""
+
 HISTORY_AS_KNOWN = MAINTAINED_HISTORY.replace(
     "FROM price_changes", "FROM (SELECT * FROM price_changes WHERE batch_no <= 42)"
 )

@@ -99,8 +99,27 @@ class VersionedTable:
         batches = [e["batch"] for e in self._entries if e.get("batch") is not None]
         return max(batches) if batches else None
 
-    def read(self) -> DataFrame:
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        return [e["version"] for e in self._entries]
+
+    def path_of(self, version: int) -> str:
+        for e in self._entries:
+            if e["version"] == version:
+                return e["path"]
+        raise KeyError(f"no version {version} under {self.root}")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The latest committed version, or the given earlier one."""
+        if version is not None:
+            return self.spark.read.parquet(self.path_of(version))
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.parquet(cur[1])
+
+    def restore(self, version: int, note: str | None = None) -> int:
+        """Make an earlier version current again by committing its data as
+        the next version. Nothing is copied, and the versions after it stay
+        readable, so a restore can itself be undone."""
+        return self.register(self.path_of(version), note or f"restore of version {version}")
