@@ -2,6 +2,7 @@
 small made-up inputs."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,6 +210,25 @@ def test_replay_equals_batch_by_batch_model(spark):
     assert {r["change_id"] for r in late_df.collect()} == late
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replay_vs_rebuild_diff_equals_a_count_per_name(spark, scale):
+    d = data_dir(scale)
+    replayed, _ = P.replayed_history(P.stored_history(spark, d), P.change_log(spark, d))
+    sides = [spark_rows(replayed.select("name", "price", "start_dt", "end_dt")),
+             spark_rows(P.maintained_history(spark, d).select("name", "price", "start_dt", "end_dt"))]
+    per_name = [{}, {}]
+    for side, rows in zip(per_name, sides):
+        for name, *rest in rows:
+            if name is not None:
+                side.setdefault(name, Counter())[tuple(rest)] += 1
+    expected = []
+    for name in set(per_name[0]) | set(per_name[1]):
+        r, h = per_name[0].get(name, Counter()), per_name[1].get(name, Counter())
+        if r != h:
+            expected.append((name, r.total(), h.total()))
+    assert_same_bag(spark_rows(P.replay_vs_rebuild_diff(spark, d)), expected)
+
+
 def test_overlap_pairs_on_made_up_versions(spark):
     rows = [
         ("x", T("18:00:00"), T("18:10:00")),

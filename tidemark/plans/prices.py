@@ -228,15 +228,13 @@ def replay_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed, _ = replayed_history(stored_history(spark, data_dir), change_log(spark, data_dir))
     rebuilt = maintained_history(spark, data_dir)
     cols = ["name", "price", "start_dt", "end_dt"]
-    r = replayed.where(F.col("name").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    h = rebuilt.where(F.col("name").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_h"))
-    on = [r[c].eqNullSafe(h[c]) for c in cols]
-    both = r.join(h, on=on, how="full_outer").select(
-        F.coalesce(r["name"], h["name"]).alias("name"),
-        F.coalesce(F.col("_r"), F.lit(0)).alias("_r"),
-        F.coalesce(F.col("_h"), F.lit(0)).alias("_h"),
+    # One aggregate of both sides (combined map-side) instead of two
+    # aggregates and a null-safe outer join.
+    both = replayed.select(*cols, F.lit(1).alias("_r"), F.lit(0).alias("_h")).unionByName(
+        rebuilt.select(*cols, F.lit(0).alias("_r"), F.lit(1).alias("_h"))
     )
-    per_name = both.groupBy("name").agg(
+    per_row = both.where(F.col("name").isNotNull()).groupBy(*cols).agg(F.sum("_r").alias("_r"), F.sum("_h").alias("_h"))
+    per_name = per_row.groupBy("name").agg(
         F.sum("_r").cast("bigint").alias("replay_rows"),
         F.sum("_h").cast("bigint").alias("rebuild_rows"),
         F.count_if(F.col("_r") != F.col("_h")).alias("_diff"),
