@@ -4,6 +4,8 @@ A table is a folder with one sub-folder per version and a commit log of
 one small JSON file per version. A version becomes visible only when its
 log file is written, after its data write succeeded, so readers never see a
 half-written version, and the previous version stays readable for a retry.
+A version is either one folder or a map from bucket number to folder; a
+bucketed commit rewrites only the buckets it touches and links the rest.
 The log is read and written through ``pyarrow.fs``, so local, HDFS and
 object-store paths work and a commit costs no Spark job.
 """
@@ -14,9 +16,14 @@ import datetime as dt
 import json
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Partition column of bucketed versions; it names folders, not a stored column.
+BUCKET = "bucket"
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -54,22 +61,26 @@ class VersionedTable:
                     entries.append(json.loads(src.read().decode("utf-8")))
         return sorted(entries, key=lambda e: e["version"])
 
-    def current(self) -> tuple[int, str] | None:
-        """(version, path) of the latest committed version, or None."""
+    def current(self) -> tuple[int, str | None] | None:
+        """(version, folder) of the latest committed version, or None; the
+        folder is None for a bucketed version."""
         if not self._entries:
             return None
         e = self._entries[-1]
-        return e["version"], e["path"]
+        return e["version"], e.get("path")
 
     def exists(self) -> bool:
         return bool(self._entries)
 
     def register(self, path: str, note: str = "registered", batch: int | None = None) -> int:
         """Make existing Parquet data at ``path`` the next version, no copy."""
+        return self._append({"path": path}, note, batch)
+
+    def _append(self, layout: dict, note: str, batch: int | None) -> int:
         version = self._entries[-1]["version"] + 1 if self._entries else 1
         entry = {
             "version": version,
-            "path": path,
+            **layout,
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "note": note,
             "batch": batch,
@@ -94,6 +105,54 @@ class VersionedTable:
         self.register(path, note, batch)
         return path
 
+    def commit_buckets(
+        self, df: DataFrame, replaced: Iterable[int], note: str = "commit", batch: int | None = None
+    ) -> None:
+        """Write ``df``, which carries the bucket number in column ``BUCKET``,
+        as the new content of the ``replaced`` buckets; every other bucket
+        keeps the data of the previous version, which is linked, not copied.
+        ``df`` must hold only rows of replaced buckets. The caller arranges
+        its partitioning: rows already grouped by bucket are written as
+        they come, and fresh rows should be rebalanced by ``BUCKET`` so a
+        bucket gets few files."""
+        path = os.path.join(self.root, "versions", uuid.uuid4().hex)
+        df.write.partitionBy(BUCKET).parquet(path)
+        layout = dict(self._entries[-1].get("buckets") or {}) if self._entries else {}
+        for b in replaced:
+            layout.pop(str(b), None)
+        _, fs_path = filesystem(path)
+        for f in self.fs.get_file_info(pafs.FileSelector(fs_path)):
+            if f.type == pafs.FileType.Directory and f.base_name.startswith(f"{BUCKET}="):
+                layout[f.base_name.split("=", 1)[1]] = os.path.join(path, f.base_name)
+        schema = df.drop(BUCKET).schema.json()
+        self._append({"buckets": layout, "schema": schema}, note, batch)
+
+    def read_buckets(self, buckets: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
+        """Rows of the given buckets (all when None) of a bucketed version."""
+        entry = self._entry(version)
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        layout = entry["buckets"]
+        keys = layout.keys() if buckets is None else [str(b) for b in buckets if str(b) in layout]
+        paths = [layout[k] for k in sorted(keys, key=int)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def bucket_folders(self, version: int | None = None) -> dict[int, str]:
+        """Bucket number to data folder of a bucketed version (the latest
+        when None)."""
+        return {int(b): p for b, p in self._entry(version)["buckets"].items()}
+
+    def _entry(self, version: int | None) -> dict:
+        if not self._entries:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        if version is None:
+            return self._entries[-1]
+        for e in self._entries:
+            if e["version"] == version:
+                return e
+        raise KeyError(f"no version {version} under {self.root}")
+
     def last_batch(self) -> int | None:
         """The highest stream batch already committed, or None."""
         batches = [e["batch"] for e in self._entries if e.get("batch") is not None]
@@ -104,22 +163,20 @@ class VersionedTable:
         return [e["version"] for e in self._entries]
 
     def path_of(self, version: int) -> str:
-        for e in self._entries:
-            if e["version"] == version:
-                return e["path"]
-        raise KeyError(f"no version {version} under {self.root}")
+        """The data folder of a version written as one folder."""
+        return self._entry(version)["path"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The latest committed version, or the given earlier one."""
-        if version is not None:
-            return self.spark.read.parquet(self.path_of(version))
-        cur = self.current()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(cur[1])
+        entry = self._entry(version)
+        if "buckets" in entry:
+            return self.read_buckets(None, entry["version"])
+        return self.spark.read.parquet(entry["path"])
 
     def restore(self, version: int, note: str | None = None) -> int:
         """Make an earlier version current again by committing its data as
         the next version. Nothing is copied, and the versions after it stay
         readable, so a restore can itself be undone."""
-        return self.register(self.path_of(version), note or f"restore of version {version}")
+        entry = self._entry(version)
+        layout = {k: entry[k] for k in ("path", "buckets", "schema") if k in entry}
+        return self._append(layout, note or f"restore of version {version}", None)

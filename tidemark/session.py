@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 HOT_KEY_ROWS_CONF = "tidemark.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
+HISTORY_BUCKETS_CONF = "tidemark.historyBuckets"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,14 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def history_buckets(spark: SparkSession) -> int:
+    """Buckets of a continuously maintained history (default: the shuffle
+    partitions); a batch rewrites only the buckets its products fall in, so
+    more buckets mean smaller rewrites and more folders per version."""
+    default = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(spark.conf.get(HISTORY_BUCKETS_CONF, default))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables written by jobs.
 

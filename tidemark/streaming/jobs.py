@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timestamps import is_open
+from tidemark.functions.timestamps import is_open, minus_one_second
 from tidemark.operators.keyed import apply_requests, rejected_requests
 from tidemark.operators.scd2 import HISTORY_COLUMNS, scd2_apply, scd2_open
-from tidemark.plans.store import VersionedTable, path_exists
+from tidemark.plans.store import BUCKET, VersionedTable, path_exists
+from tidemark.session import history_buckets
 from tidemark.sources import catalog as C
 from tidemark.sources import xlsx as X
 
@@ -54,6 +55,13 @@ def dedup_change_stream(spark: SparkSession, source: str, sink: str, checkpoint:
     return spark.read.schema(CHANGE_SCHEMA).parquet(sink)
 
 
+def history_bucket(buckets: int) -> Column:
+    """Bucket of a history row: by name, so a product's versions and all
+    copies of its changes share one; rows without a name (never re-chained)
+    are spread by change_id."""
+    return F.pmod(F.xxhash64(F.coalesce(F.col("name"), F.col("change_id").cast("string"))), F.lit(buckets))
+
+
 def history_stream(
     spark: SparkSession, stored: DataFrame, source: str, root: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
@@ -61,44 +69,58 @@ def history_stream(
 
     After every batch the history equals ``scd2_apply`` of the stored
     history and all changes so far. The history itself remembers every
-    applied change (a version per change, with ``ts = start_dt - 1 s``), so
-    change ids already present are ignored and only the names touched by
-    the batch are re-chained from their stored rows and all their changes;
-    a late change thus shortens the versions around it."""
+    applied change (a version per change, with ``ts = start_dt - 1 s``) and
+    the original end of every stored row (hidden column ``_stored_end``), so
+    change ids already present are ignored and the names touched by a batch
+    are re-chained from their own rows alone; a late change thus shortens
+    the versions around it.
+
+    The table is bucketed by name (``tidemark.historyBuckets``): a batch
+    reads and rewrites only the buckets of the names it touches, and the
+    commit links the other buckets of the previous version, so its cost
+    follows the touched products, not the size of the history.
+    """
     table = VersionedTable(spark, os.path.join(root, "history"))
-    base = stored.select("name", "price", "start_dt", "end_dt")
+    bucket = history_bucket(history_buckets(spark))
     if not table.exists():
-        table.commit(base.select(F.lit(None).cast("bigint").alias("change_id"), *base.columns), "stored", batch=-1)
+        base = stored.select(
+            F.lit(None).cast("bigint").alias("change_id"), "name", "price", "start_dt", "end_dt",
+            F.col("end_dt").alias("_stored_end"),
+        )
+        table.commit_buckets(base.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), [], "stored", batch=-1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if (table.last_batch() or -1) >= batch_id:
             return
-        previous = table.read()
+        incoming = batch.select("change_id", "name", "price", "ts").dropDuplicates(["change_id"]).persist()
+        buckets = [r[0] for r in incoming.select(bucket.alias("_b")).distinct().collect()]
+        previous = table.read_buckets(buckets)
         applied = previous.where(F.col("change_id").isNotNull())
-        fresh = (
-            batch.select("change_id", "name", "price", "ts")
-            .dropDuplicates(["change_id"])
-            .join(applied.select("change_id"), on="change_id", how="left_anti")
-            .persist()
+        fresh = incoming.join(applied.select("change_id"), on="change_id", how="left_anti")
+        named = fresh.where(F.col("name").isNotNull()).withColumn("_stored_end", F.lit(None).cast("timestamp_ntz"))
+        touched = named.select("name").distinct()
+        mine = previous.join(touched, on="name", how="left_semi")
+        own_stored = mine.where(F.col("change_id").isNull()).select(
+            "name", "price", "start_dt", F.col("_stored_end").alias("end_dt"), "_stored_end"
         )
-        touched = fresh.where(F.col("name").isNotNull()).select("name").distinct()
-        prior = applied.join(touched, on="name", how="left_semi").select(
-            "change_id", "name", "price", (F.col("start_dt") - F.expr("INTERVAL 1 SECOND")).alias("ts")
+        prior = mine.where(F.col("change_id").isNotNull()).select(
+            "change_id", "name", "price", minus_one_second("start_dt").alias("ts"), "_stored_end"
         )
-        named = fresh.where(F.col("name").isNotNull())
-        changes = prior.unionByName(named).persist()
-        redo = scd2_apply(base.join(touched, on="name", how="left_semi"), changes)
+        redo = scd2_apply(own_stored, prior.unionByName(named), attrs=("price", "_stored_end"))
         keep = previous.join(touched, on="name", how="left_anti")
-        opened = scd2_open(fresh.where(F.col("name").isNull()))
-        nxt = keep.select(*HISTORY_COLUMNS).unionByName(redo.select(*HISTORY_COLUMNS)).unionByName(
-            opened.select(*HISTORY_COLUMNS)
+        opened = scd2_open(fresh.where(F.col("name").isNull())).withColumn(
+            "_stored_end", F.lit(None).cast("timestamp_ntz")
         )
-        table.commit(nxt, f"batch {batch_id}", batch=batch_id)
-        changes.unpersist()
-        fresh.unpersist()
+        columns = [*HISTORY_COLUMNS, "_stored_end"]
+        # Kept rows come from single-bucket files and are written as read;
+        # only the re-chained and new rows are rebalanced by bucket.
+        rewritten = redo.select(*columns).unionByName(opened.select(*columns)).withColumn(BUCKET, bucket)
+        nxt = keep.select(*columns).withColumn(BUCKET, bucket).unionByName(rewritten.hint("rebalance", BUCKET))
+        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id)
+        incoming.unpersist()
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, apply)
-    return table.read()
+    return table.read().select(*HISTORY_COLUMNS)
 
 
 CURRENT_COLUMNS = ["name", "price", "change_id", "start_dt"]
