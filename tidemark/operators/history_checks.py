@@ -60,9 +60,12 @@ def overlap_pairs(history: DataFrame, key: str = "name") -> DataFrame:
         & F.col("end_dt").isNotNull()
         & (F.col("start_dt") <= F.col("end_dt"))
     )
-    starts = valid.select(key, F.col("start_dt").alias("_t"), F.lit(0).alias("_kind"))
-    ends = valid.select(key, F.col("end_dt").alias("_t"), F.lit(1).alias("_kind"))
-    events = starts.unionByName(ends)
+    # Both events of a version come from one pass over the history.
+    pair = F.array(
+        F.struct(F.col("start_dt").alias("_t"), F.lit(0).alias("_kind")),
+        F.struct(F.col("end_dt").alias("_t"), F.lit(1).alias("_kind")),
+    )
+    events = valid.select(key, F.explode(pair).alias("_e")).select(key, "_e._t", "_e._kind")
     swept = with_running_sums(events, [key], ["_t", "_kind"], {"_ends_before": F.col("_kind")})
     per_key = (
         swept.where(F.col("_kind") == 0)

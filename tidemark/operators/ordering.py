@@ -17,7 +17,8 @@ through a small per-slice summary:
    every slice is aggregated, scanned across the slices of a key (one row per
    slice, so tiny even for a hot key), and joined back on (key, slice). The
    window output is already hash partitioned on (key, slice), so the join
-   does not shuffle the big side again.
+   does not shuffle the big side again. When no key was cut, there is
+   nothing to stitch and this step is left out of the plan.
 
 Rows with a NULL key never chain to each other; their slice is spread by a
 hash so they do not pile up either.
@@ -54,6 +55,12 @@ def with_slices(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[st
     hashed to spread rows with a NULL key (rows that must stay together, such
     as copies of one change, must agree on them).
     """
+    return _sliced(df, keys, ts, spread)[0]
+
+
+def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str]) -> tuple[DataFrame, bool]:
+    """``with_slices`` and whether any key was cut into several slices; when
+    none was, the per-slice summaries would stitch nothing and are skipped."""
     spark = df.sparkSession
     limit = hot_key_rows(spark)
     keys = list(keys)
@@ -65,11 +72,13 @@ def with_slices(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[st
         .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") * OVERSPLIT / limit).cast("long").alias("_k"))
     )
     hot_rows = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if len(hot_rows) <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(spark.createDataFrame(hot_rows, schema=stats.schema))
+    if not hot_rows:
+        none = F.lit(None)
+        joined = df.withColumns({"_lo": none.cast("timestamp_ntz"), "_hi": none.cast("timestamp_ntz"), "_k": none.cast("long")})
+    elif len(hot_rows) <= MAX_BROADCAST_HOT_KEYS:
+        joined = df.join(F.broadcast(spark.createDataFrame(hot_rows, schema=stats.schema)), on=keys, how="left")
     else:
-        hot = stats
-    joined = df.join(hot, on=keys, how="left")
+        joined = df.join(stats, on=keys, how="left")
     span = F.expr("timestampdiff(MICROSECOND, _lo, _hi)").cast("double") + 1.0
     offset = F.expr(f"timestampdiff(MICROSECOND, _lo, `{ts}`)").cast("double")
     hot_slice = F.least(F.floor(offset * F.col("_k") / span), F.col("_k") - 1)
@@ -82,7 +91,7 @@ def with_slices(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[st
         .otherwise(hot_slice)
         .cast("int")
     )
-    return joined.withColumn(SLICE, slice_col).drop("_lo", "_hi", "_k")
+    return joined.withColumn(SLICE, slice_col).drop("_lo", "_hi", "_k"), bool(hot_rows)
 
 
 def with_neighbor(
@@ -104,13 +113,16 @@ def with_neighbor(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     fields = order + [c for c in carry if c not in order]
-    pre = with_slices(df, keys, order[0], spread)
+    pre, split = _sliced(df, keys, order[0], spread)
     part = keys + [SLICE]
     sliced = pre.repartition(*part).dropDuplicates(part + list(dedup_on)) if dedup_on is not None else pre
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     step = F.lead if direction == "next" else F.lag
     inner = sliced.withColumn("_in", step(packed).over(w))
+    if not split:
+        value = F.when(_any_null(keys), F.lit(None)).otherwise(F.col("_in"))
+        return inner.withColumn(out, value).drop("_in", SLICE)
     edge_agg = F.min if direction == "next" else F.max
     # Copies cannot change a slice's first or last row, so the summary is
     # taken before the shuffle and combined map-side.
@@ -142,7 +154,7 @@ def with_running_sums(
     are only scanned within their slice; callers give them their own meaning.
     """
     keys, order = list(keys), list(order)
-    sliced = with_slices(df, keys, order[0], spread)
+    sliced, split = _sliced(df, keys, order[0], spread)
     part = keys + [SLICE]
     tmp = {out: f"_v_{i}" for i, out in enumerate(values)}
     if how == "sum":
@@ -161,9 +173,18 @@ def with_running_sums(
     )
     across = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     inner = sliced.withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
+    if not split:
+        no_offset = {f"_off{t}": F.lit(None).cast(sliced.schema[t].dataType) for t in tmp.values()}
+        joined = inner.withColumns(no_offset)
+        return _combine(joined, tmp, how, zero)
     totals = sliced.where(~_any_null(keys)).groupBy(*part).agg(*[agg(t).alias(f"_tot{t}") for t in tmp.values()])
     offsets = totals.select(*part, *[agg(f"_tot{t}").over(across).alias(f"_off{t}") for t in tmp.values()])
     joined = inner.join(offsets, on=part, how="left")
+    return _combine(joined, tmp, how, zero)
+
+
+def _combine(joined: DataFrame, tmp: dict[str, str], how: str, zero: Column | None) -> DataFrame:
+    """Running value = within-slice value + offset of the earlier slices."""
     if how == "sum":
         combined = {
             o: F.coalesce(F.col(f"_in{t}"), zero) + F.coalesce(F.col(f"_off{t}"), zero) for o, t in tmp.items()
