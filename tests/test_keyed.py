@@ -1,6 +1,8 @@
 """Keyed-table jobs against DuckDB SQL and a one-request-at-a-time model."""
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 
@@ -25,28 +27,42 @@ ORACLE = [
     (P.first_match, S.FIRST_MATCH),
     (P.keyed_duplicate_ids, S.KEYED_DUPLICATE_IDS),
     (P.keyed_table_scan, S.TABLE_SCAN),
-    (P.create_keyed_if_absent, S.TABLE_SCAN),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", ORACLE, ids=[j.__name__ for j, _ in ORACLE])
 def test_matches_reference_sql(spark, job, sql, scale):
-    if job is P.create_keyed_if_absent:
-        spark.sql("DROP TABLE IF EXISTS st.keyed")
     d = data_dir(scale)
     assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
 
 
-def test_create_if_absent_leaves_existing_rows(spark):
-    d = data_dir("sf0.01")
+def _existing_keyed_table(spark, d):
+    spark.sql("CREATE DATABASE IF NOT EXISTS st")
     spark.sql("DROP TABLE IF EXISTS st.keyed")
-    first = spark_rows(P.create_keyed_if_absent(spark, d))
+    location = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "st_keyed")
+    rows = spark.read.parquet(os.path.join(d, "keyed_rows.parquet")).select("id", "val")
+    rows.write.format("parquet").option("path", location).saveAsTable("st.keyed")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_create_if_absent_leaves_existing_rows(spark, scale):
+    d = data_dir(scale)
+    _existing_keyed_table(spark, d)
+    first = spark_rows(P.create_keyed_if_absent(spark))
+    assert_same_bag(first, duck_rows(S.TABLE_SCAN, d))
     spark.sql("INSERT INTO st.keyed VALUES (-1, 'kept')")
-    again = spark_rows(P.create_keyed_if_absent(spark, d))
+    again = spark_rows(P.create_keyed_if_absent(spark))
     assert len(again) == len(first) + 1 and (-1, "kept") in again
 
 
+def test_create_if_absent_creates_an_empty_table(spark):
+    spark.sql("DROP TABLE IF EXISTS st.fresh_keyed")
+    table = P.create_keyed_if_absent(spark, "st.fresh_keyed")
+    assert table.count() == 0 and table.columns == ["id", "val"]
+    spark.sql("DROP TABLE st.fresh_keyed")
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("hot", [None, "15"])
 def test_apply_and_outcomes_equal_the_model(spark, scale, hot):

@@ -30,15 +30,16 @@ def keyed_table_scan(spark: SparkSession, data_dir: str, name: str = "keyed_rows
     return read_table(spark, data_dir, name)
 
 
-def create_keyed_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ensure ``st.keyed`` exists; an existing table and its rows stay as
-    they are. A new table is filled from ``keyed_rows``."""
-    ensure_database(spark, "st")
-    if not spark.catalog.tableExists(KEYED_TABLE):
-        create_table(spark, KEYED_TABLE, KEYED_COLUMNS)
-        keyed_rows(spark, data_dir).select("id", "val").write.insertInto(KEYED_TABLE)
-    create_table(spark, KEYED_TABLE, KEYED_COLUMNS, if_absent=True)
-    return table_scan(spark, KEYED_TABLE)
+def create_keyed_if_absent(spark: SparkSession, name: str = KEYED_TABLE) -> DataFrame:
+    """Ensure the keyed table ``name`` exists with ``id int, val varchar(10)``.
+
+    An existing table and its rows stay as they are and its schema is not
+    compared; on a catalog without it, an empty table is created. Returns a
+    scan of the table."""
+    if "." in name:
+        ensure_database(spark, name.rsplit(".", 1)[0])
+    create_table(spark, name, KEYED_COLUMNS, if_absent=True)
+    return table_scan(spark, name)
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
