@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.tables import ensure_database
+from tidemark.plans.store import path_exists
 from tidemark.session import new_run_dir, read_table
 from tidemark.sources import sql_scripts as S
 
@@ -15,16 +16,35 @@ LOADED_SCHEMA = "script_id bigint, table_name string, id int, val string"
 FAILURES_SCHEMA = "script_id bigint, statement_no int"
 
 
+def _leftover_folders(spark: SparkSession, names: set[str]) -> list[str]:
+    """Folders at the default locations of ``names`` that no catalog table
+    owns. Creating those tables would fail and be taken for a failing
+    script, so the run stops instead."""
+    found = []
+    for name in sorted(names):
+        db, _, table = name.rpartition(".")
+        base = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+        path = f"{base.rstrip('/')}/{table.lower()}"
+        if path_exists(path):
+            found.append(path)
+    return found
+
+
 def _run(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """Run every script on a catalog without its tables, store the loaded
     rows and the failure report, then drop the tables the run created."""
     scripts = [(r["script_id"], r["text"]) for r in read_table(spark, data_dir, "sql_scripts").select("script_id", "text").collect()]
-    names = {n for _, t in scripts for s in S.split_statements(t) if (n := S._created_table(s))}
+    names = {n for _, t in scripts for s in S.split_statements(t) if (n := S.created_table(s))}
     clash = [n for n in names if spark.catalog.tableExists(n)]
     if clash:
         raise RuntimeError(f"load-script tables already exist: {sorted(clash)[:5]}")
     for db in {n.split(".")[0] for n in names if "." in n}:
         ensure_database(spark, db)
+    leftover = _leftover_folders(spark, names)
+    if leftover:
+        raise RuntimeError(
+            f"folders of load-script tables remain from a run that stopped before its clean-up: {leftover[:5]}"
+        )
     run = new_run_dir(spark, "sql_script_load")
     loaded, failures = os.path.join(run, "loaded"), os.path.join(run, "failures")
     results: list[S.ScriptResult] = []

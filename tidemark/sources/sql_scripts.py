@@ -112,7 +112,7 @@ def split_statements(text: str) -> list[Statement]:
     return out
 
 
-def _created_table(stmt: Statement) -> str | None:
+def created_table(stmt: Statement) -> str | None:
     m = _CREATE.match(stmt.code)
     return m.group(1) if m else None
 
@@ -156,7 +156,7 @@ def run_script(spark: SparkSession, script_id: int, text: str) -> ScriptResult:
         if head is None:
             if not _try(spark, stmt.code):
                 return ScriptResult(script_id, created, stmt.number)
-            name = _created_table(stmt)
+            name = created_table(stmt)
             if name:
                 created.append(name)
             i += 1
