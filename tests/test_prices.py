@@ -44,6 +44,7 @@ ORACLE = [
     (P.price_latest_answer, S.PRICE_LATEST_ANSWER),
     (P.price_change_activity, S.PRICE_CHANGE_ACTIVITY),
     (P.history_version_restore, S.HISTORY_AS_KNOWN),
+    (P.prices_as_of_known, S.PRICES_AS_OF_KNOWN),
 ]
 
 
@@ -59,8 +60,8 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql):
     assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
 
 
-@pytest.mark.parametrize("job,sql", ORACLE[-3:], ids=[j.__name__ for j, _ in ORACLE[-3:]])
-def test_latest_answer_activity_and_restore_on_odd_rows(spark, job, sql):
+@pytest.mark.parametrize("job,sql", ORACLE[-4:], ids=[j.__name__ for j, _ in ORACLE[-4:]])
+def test_latest_answer_activity_restore_and_known_as_of_on_odd_rows(spark, job, sql):
     d = data_dir("odd")
     assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
 

@@ -248,6 +248,12 @@ def history_as_known(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTE
     return scd2_apply(stored_history(spark, data_dir), changes).select(*HISTORY_COLUMNS)
 
 
+def prices_as_of_known(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTER_BATCH) -> DataFrame:
+    """Prices valid at ``AS_OF`` as they were known right after ``batch``:
+    what a report run then showed, before later and late changes arrived."""
+    return scd2_as_of(history_as_known(spark, data_dir, batch), AS_OF)
+
+
 def history_version_restore(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTER_BATCH) -> DataFrame:
     """Roll back a bad load: the history table holds the stored history
     (version 1), the history known after ``batch`` (version 2) and the

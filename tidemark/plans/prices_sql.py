@@ -186,3 +186,9 @@ SELECT change_id, shifted,
        shifted AS parsed
 FROM (SELECT DISTINCT change_id, ts + INTERVAL 1 SECOND AS shifted FROM price_changes)
 """
+
+# Prices valid at the instant as known after batch 42.
+PRICES_AS_OF_KNOWN = f"""
+SELECT name, price FROM ({HISTORY_AS_KNOWN})
+WHERE TIMESTAMP '2025-02-14 12:00:00' BETWEEN start_dt AND end_dt
+"""
