@@ -106,7 +106,12 @@ class VersionedTable:
         return path
 
     def commit_buckets(
-        self, df: DataFrame, replaced: Iterable[int], note: str = "commit", batch: int | None = None
+        self,
+        df: DataFrame,
+        replaced: Iterable[int],
+        note: str = "commit",
+        batch: int | None = None,
+        bucket_count: int | None = None,
     ) -> None:
         """Write ``df``, which carries the bucket number in column ``BUCKET``,
         as the new content of the ``replaced`` buckets; every other bucket
@@ -114,7 +119,8 @@ class VersionedTable:
         ``df`` must hold only rows of replaced buckets. The caller arranges
         its partitioning: rows already grouped by bucket are written as
         they come, and fresh rows should be rebalanced by ``BUCKET`` so a
-        bucket gets few files."""
+        bucket gets few files. ``bucket_count`` is recorded with the version
+        so that later writers bucket the same way."""
         path = os.path.join(self.root, "versions", uuid.uuid4().hex)
         df.write.partitionBy(BUCKET).parquet(path)
         layout = dict(self._entries[-1].get("buckets") or {}) if self._entries else {}
@@ -125,7 +131,11 @@ class VersionedTable:
             if f.type == pafs.FileType.Directory and f.base_name.startswith(f"{BUCKET}="):
                 layout[f.base_name.split("=", 1)[1]] = os.path.join(path, f.base_name)
         schema = df.drop(BUCKET).schema.json()
-        self._append({"buckets": layout, "schema": schema}, note, batch)
+        self._append({"buckets": layout, "schema": schema, "bucket_count": bucket_count}, note, batch)
+
+    def bucket_count(self) -> int | None:
+        """The bucket count recorded with the latest version, if any."""
+        return self._entries[-1].get("bucket_count") if self._entries else None
 
     def read_buckets(self, buckets: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
         """Rows of the given buckets (all when None) of a bucketed version."""
@@ -178,5 +188,5 @@ class VersionedTable:
         the next version. Nothing is copied, and the versions after it stay
         readable, so a restore can itself be undone."""
         entry = self._entry(version)
-        layout = {k: entry[k] for k in ("path", "buckets", "schema") if k in entry}
+        layout = {k: entry[k] for k in ("path", "buckets", "schema", "bucket_count") if k in entry}
         return self._append(layout, note or f"restore of version {version}", None)

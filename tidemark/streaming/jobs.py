@@ -81,13 +81,17 @@ def history_stream(
     follows the touched products, not the size of the history.
     """
     table = VersionedTable(spark, os.path.join(root, "history"))
-    bucket = history_bucket(history_buckets(spark))
+    # A restarted stream keeps the bucketing its table was written with.
+    count = table.bucket_count() or history_buckets(spark)
+    bucket = history_bucket(count)
     if not table.exists():
         base = stored.select(
             F.lit(None).cast("bigint").alias("change_id"), "name", "price", "start_dt", "end_dt",
             F.col("end_dt").alias("_stored_end"),
         )
-        table.commit_buckets(base.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), [], "stored", batch=-1)
+        table.commit_buckets(
+            base.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), [], "stored", batch=-1, bucket_count=count
+        )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if (table.last_batch() or -1) >= batch_id:
@@ -116,7 +120,7 @@ def history_stream(
         # only the re-chained and new rows are rebalanced by bucket.
         rewritten = redo.select(*columns).unionByName(opened.select(*columns)).withColumn(BUCKET, bucket)
         nxt = keep.select(*columns).withColumn(BUCKET, bucket).unionByName(rewritten.hint("rebalance", BUCKET))
-        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id)
+        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id, bucket_count=count)
         incoming.unpersist()
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, apply)
