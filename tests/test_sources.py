@@ -2,7 +2,9 @@
 
 import csv
 import io
+import os
 import sqlite3
+import tempfile
 
 import pytest
 
@@ -211,3 +213,18 @@ def test_script_load_equals_one_statement_at_a_time(spark):
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     assert_same_bag([r for r in loaded if r[0] == sid], one_by_one)
+
+
+def test_script_load_stops_on_folders_of_an_interrupted_run(spark):
+    # A made-up one-script table; a folder at its table's default location
+    # plays the part of a run that died before dropping its tables.
+    scripts_dir = tempfile.mkdtemp(prefix="scripts-")
+    text = "create table st.guard_load (id int, val varchar(10));\ninsert into st.guard_load values (1, 'a');\n"
+    spark.createDataFrame([(1, "/scripts/guard.sql", text)], "script_id bigint, path string, text string").write.parquet(
+        os.path.join(scripts_dir, "sql_scripts.parquet")
+    )
+    assert spark_rows(SP.sql_script_load(spark, scripts_dir)) == [(1, "st.guard_load", 1, "a")]
+    location = spark.catalog.getDatabase("st").locationUri
+    os.makedirs(location.replace("file:", "", 1).rstrip("/") + "/guard_load")
+    with pytest.raises(RuntimeError, match="remain from a run"):
+        SP.sql_script_load(spark, scripts_dir)
