@@ -66,7 +66,11 @@ def test_latest_answer_activity_restore_and_known_as_of_on_odd_rows(spark, job,
     assert_same_bag(spark_rows(job(spark, d)), duck_rows(sql, d))
 
 
-@pytest.mark.parametrize("job,sql", [ORACLE[0], ORACLE[1], ORACLE[9], ORACLE[16], ORACLE[17], ORACLE[18]], ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize(
+    "job,sql",
+    [ORACLE[0], ORACLE[1], ORACLE[9], ORACLE[16], ORACLE[17], ORACLE[18], (P.price_change_activity, S.PRICE_CHANGE_ACTIVITY)],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
 def test_hot_key_slicing_keeps_results(spark, job, sql):
     """Forcing every product above a tiny threshold to be cut into time
     slices must not change any result."""
