@@ -24,6 +24,7 @@ LEAST_WORDS, MOST_REPEATED = 50, 0.5
 #: rule: (good if the number is at most, bad if it is over); between the two the rule abstains.
 RULES = {
     "symbols_per_word": (0.02, 0.1),
+    "non_letter_share": (0.06, 0.1),
     "exclamations_per_word": (0.02, 0.2),
     "capital_share": (0.12, 0.4),
     "repeated_word_share": (0.15, 0.4),
@@ -89,11 +90,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             "n_repeat_words": F.col("_words.n_repeat_words"),
         }
     )
-    n = F.greatest("n_words", F.lit(1))
+    n, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     shares = F.struct(
         (F.col("n_symbols") / n).alias("symbols_per_word"),
+        (1 - count(r"[\p{L}\p{M}\p{N}]") / chars).alias("non_letter_share"),
         (count("!") / n).alias("exclamations_per_word"),
-        (count(r"\p{Lu}") / F.greatest("word_chars", F.lit(1))).alias("capital_share"),
+        (count(r"\p{Lu}") / chars).alias("capital_share"),
         (F.col("n_repeat_words") / n).alias("repeated_word_share"),
         (F.col("n_dup_lines") / F.greatest("_lines.lines", F.lit(1))).alias("duplicate_line_share"),
         F.abs(F.col("word_chars") / n - 6).alias("word_length_error"),
