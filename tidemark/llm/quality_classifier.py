@@ -143,28 +143,31 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     return train(values.reshape(-1, width), found["quality"].to_numpy().astype(float))
 
 
-def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, score (0 to 1) and predicted (1 from a score of 0.7).
+def score_quality(docs: DataFrame, trees: Trees, keep_text: bool = True) -> DataFrame:
+    """Every row of ``docs`` with held_out, score (0 to 1) and predicted (1 from a score of 0.7).
 
-    Null texts are scored as empty ones.
+    Null texts are scored as empty ones. Columns of these names in ``docs`` are
+    replaced; ``text`` is left out unless ``keep_text``.
     """
+    added = {"held_out": "boolean", "score": "double", "predicted": "int"}
+    rows = docs.drop(*added)
+    kept = [c for c in rows.columns if c != "text" or keep_text]
+    schema = rows.select(kept).schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = trees.scores(np.array([text_statistics(t) for t in batch.column("text").to_pylist()]))
-            ids = batch.column("doc_id")
-            columns = [
-                ids.cast(pa.int64()),
-                pa.array([id_remainder(i, FOLDS) == HELD_OUT for i in ids.to_pylist()]),
-                pa.array(scores),
-                pa.array((scores >= ACCEPT).astype(np.int32)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score", "predicted"])
+            numbers = np.array([text_statistics(t) for t in batch.column("text").to_pylist()]).reshape(batch.num_rows, -1)
+            scores = trees.scores(numbers) if batch.num_rows else np.empty(0)
+            held_out = [id_remainder(i, FOLDS) == HELD_OUT for i in batch.column("doc_id").to_pylist()]
+            found = [pa.array(held_out, pa.bool_()), pa.array(scores), pa.array((scores >= ACCEPT).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *found], [*kept, *added])
 
-    return map_arrow(docs.select("doc_id", "text"), score, "doc_id long, held_out boolean, score double, predicted int")
+    return map_arrow(rows, score, schema)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all stored documents with trees grown on the stored quality labels."""
     docs = documents(spark, data_dir)
-    return score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+    return score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")), keep_text=False)

@@ -62,7 +62,7 @@ def repeated_words(words: Column) -> Column:
     return let(words, windows)
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
+def measure_texts(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Add the counts n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and base_failed, to each row.
 
     A null text counts as empty. Columns of these names in ``docs`` are replaced.
@@ -101,7 +101,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.abs(F.col("word_chars") / n - 6).alias("word_length_error"),
         (n / F.greatest(count(r"[.?!…。؟।]"), F.lit(1))).alias("words_per_sentence_end"),
     )
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return measured.withColumns({"base_failed": failed, "_shares": shares}).drop("_words", "_lines")
 
 
@@ -142,14 +142,14 @@ def _log_odds(votes: tuple[int, ...], share: float, chances: list) -> float:
     return max(-500.0, min(500.0, odds))
 
 
-def judge_texts(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+def judge_texts(docs: DataFrame, keep_text: bool = True, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every row of ``docs`` with its counts, votes, quality (posterior probability that it is good) and kept.
 
     Rows that fail outright are never kept. Null and empty texts have no words
     and fail. Repeated rows are judged alike; an empty table gives no rows.
     Texts are measured once; ``text`` is left out unless ``keep_text``.
     """
-    voted = vote(measure_texts(docs))
+    voted = vote(measure_texts(docs, least_words))
     voted = stored(voted if keep_text else voted.drop("text"), "quality_votes")
     found = voted.where(~F.col("base_failed")).groupBy("votes").count().collect()  # at most three to the number of rules
     share, chances = fit_accuracies({tuple(r["votes"]): r["count"] for r in found})
