@@ -149,7 +149,7 @@ def score_quality(docs: DataFrame, trees: Trees, keep_text: bool = True) -> Data
     Null texts are scored as empty ones. Columns of these names in ``docs`` are
     replaced; ``text`` is left out unless ``keep_text``.
     """
-    added = {"held_out": "boolean", "score": "double", "predicted": "int"}
+    added = {"held_out": "boolean", "score": "double", "predicted": "integer"}
     rows = docs.drop(*added)
     kept = [c for c in rows.columns if c != "text" or keep_text]
     schema = rows.select(kept).schema
