@@ -31,8 +31,8 @@ BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64, endpoint=Fa
 SLICE = 1 << 20
 #: Bytes of the grams that choose the runs.
 GRAM = 80
-#: Beyond so many different runs with one gram, their strings are counted by hash in Spark and not sorted in a task.
-SORTED_RUNS = 200
+#: So many different runs with one gram (about 3 MB) are sorted in a task; the strings of more are counted by hash in Spark.
+SORTED_RUNS = 10_000
 BATCH = 256
 _powers: list[np.ndarray] = []
 
