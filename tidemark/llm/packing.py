@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from tidemark.llm.common import documents, map_arrow, stored, tokenizer_file
 from tidemark.llm.token_cache import encoder
 
-DOCS_AT_ONCE = 256
+DOCS_AT_ONCE = 128
 #: task and nth: the piece is the nth of its length (from 0) that this task made.
 PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long, task int, nth long"
 PLACES = "length int, from_rank long, to_rank long, first_sequence long, offset long"
@@ -42,9 +42,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Da
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch, rows = whole.slice(at, DOCS_AT_ONCE), []
                 texts = batch.column("text").to_pylist()
-                words.prepare(texts)
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = words.encode(text) + end
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), words.encode_all(texts), strict=True):
+                    ids += end
                     for start in range(0, len(ids), 4 * size):
                         piece = ids[start : start + 4 * size]
                         length = len(piece) // 4

@@ -39,34 +39,33 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(words, found, strict=True)}
 
-    def _ids(self, words: list[str]) -> bytes:
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Remember new words; returns those that are too long for that."""
         if len(self.known) > MAX_WORDS:
             self.known.clear()
-        fresh = {w for w in set(words) if w not in self.known}
-        once = {w for w in fresh if len(w) > LONG_WORD}
-        self.known.update(self._encode(fresh - once))
-        if not once:
-            return b"".join(map(self.known.__getitem__, words))
-        long = self._encode(once)
-        return b"".join(long[w] if w in long else self.known[w] for w in words)
+        fresh = {w for w in words if w not in self.known}
+        long = {w for w in fresh if len(w) > LONG_WORD}
+        self.known.update(self._encode(fresh - long))
+        return self._encode(long) if long else {}
+
+    def _join(self, words: list[str], long: dict[str, bytes]) -> bytes:
+        if long:
+            return b"".join(long[w] if w in long else self.known[w] for w in words)
+        return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of one text; null counts as empty."""
+        """The ids of one text; null counts as empty. Long texts are taken in parts."""
         pieces: Iterator[str] = (m[0] for m in _PIECES.finditer(text or ""))
-        if len(text or "") < WORDS_AT_ONCE:
-            return self._ids(_PIECES.findall(text or ""))
-        return b"".join(iter(lambda: self._ids(list(islice(pieces, WORDS_AT_ONCE))), b""))
-
-    def prepare(self, texts: list[str | None]) -> None:
-        """Encode the new words of many short texts in one call."""
-        words: set[str] = set()
-        for text in texts:
-            if text and len(text) < WORDS_AT_ONCE:
-                words.update(_PIECES.findall(text))
-                if len(words) >= WORDS_AT_ONCE:
-                    self._ids(list(words))
-                    words.clear()
-        self._ids(list(words))
+        ids = []
+        while part := list(islice(pieces, WORDS_AT_ONCE)):
+            ids.append(self._join(part, self._learn(set(part))))
+        return b"".join(ids)
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; new words of short texts are encoded in one call."""
+        short = [_PIECES.findall(t or "") if len(t or "") < WORDS_AT_ONCE else None for t in texts]
+        long = self._learn(set().union(*(p for p in short if p)))
+        return [self.encode(t) if p is None else self._join(p, long) for t, p in zip(texts, short, strict=True)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

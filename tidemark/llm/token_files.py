@@ -24,7 +24,7 @@ from tidemark.session import new_run_dir
 
 #: part: number of the file in document order; first: ids of earlier documents in the same file.
 STORED = "doc_id long, part int, first long, n_ids long, ids array<int>"
-DOCS_AT_ONCE = 256
+DOCS_AT_ONCE = 128
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -42,8 +42,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(at, DOCS_AT_ONCE)
                 texts = batch.column("text").to_pylist()
-                words.prepare(texts)
-                ids = [words.encode(t) + end for t in texts]
+                ids = [x + end for x in words.encode_all(texts)]
                 counts = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = first + np.cumsum(counts)
                 edges = pa.array(np.concatenate([[0], ends - first]), pa.int32())
@@ -74,7 +73,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(STORED).orc(path)
     files = rows.groupBy("part").agg(F.sum("n_ids").alias("total"))
     before = F.sum("total").over(Window.orderBy("part")) - F.col("total")  # one row per file
-    return rows.join(files.select("part", before.alias("before")), "part").select(
+    return rows.join(F.broadcast(files.select("part", before.alias("before"))), "part").select(
         "doc_id", (F.col("before") + F.col("first")).alias("start"), "ids"
     )
 
