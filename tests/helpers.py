@@ -15,7 +15,6 @@ TABLES = [
     "key_requests",
     "workbooks",
     "catalog_files",
-    "sql_scripts",
 ]
 
 

@@ -14,9 +14,9 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_prices_push_the_open_filter_into_the_scan(spark):
-    text = plan(P.prices_current(spark, data_dir("sf0.01")))
-    assert "PushedFilters" in text and "end_dt" in text
+def test_open_filter_reaches_the_scan(spark):
+    text = plan(P.scd2_close_job(spark, data_dir("sf0.01")))
+    assert "EqualTo(end_dt" in text
 
 
 def test_probe_join_forms_no_cartesian_product(spark):

@@ -297,3 +297,24 @@ def test_restore_commits_an_earlier_version_without_copying(spark):
     assert table.path_of(3) == table.path_of(1)
     assert_same_bag(spark_rows(table.read()), spark_rows(P.stored_history(spark, d)))
     assert table.read(2).count() > table.read().count()
+
+
+def test_pairs_are_counted_in_whole_numbers(spark):
+    from tidemark.operators.history_checks import pair_count
+
+    sizes = [0, 1, 2, 3, 200_000_003, 4_000_000_000]
+    rows = spark.createDataFrame([(n,) for n in sizes], "n long").select("n", pair_count(F.col("n")).alias("pairs")).collect()
+    assert {r.n: r.pairs for r in rows} == {n: n * (n - 1) // 2 for n in sizes}
+
+
+def test_snapshots_are_taken_at_midnight_in_any_session_time_zone(spark):
+    from tidemark.operators.scd2 import daily_instants_valid
+
+    text = spark.createDataFrame([("a", "2025-03-29 12:00:00", "2025-03-31 12:00:00")], "name string, start_dt string, end_dt string")
+    history = text.withColumns({c: text[c].cast("timestamp_ntz") for c in ("start_dt", "end_dt")})
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Beirut")  # its clocks skip a midnight in these days
+    try:
+        found = sorted(str(r["at"]) for r in daily_instants_valid(history, "2025-03-01", "2025-04-01").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == ["2025-03-30 00:00:00", "2025-03-31 00:00:00"]

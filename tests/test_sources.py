@@ -1,22 +1,17 @@
-"""CSV records, workbooks and SQL scripts: parsers, round trips and rules."""
+"""CSV records and workbooks: parsers, round trips and rules."""
 
 import csv
 import io
-import os
-import sqlite3
-import tempfile
 
 import pytest
 
 from tests.conftest import data_dir
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 from tidemark.plans import catalog as CP
-from tidemark.plans import scripts as SP
 from tidemark.plans import transfer as TP
 from tidemark.sources import catalog as C
 from tidemark.sources import xlsx as X
 from tidemark.sources.csv_records import split_records
-from tidemark.sources.sql_scripts import run_script, split_statements
 from tidemark.sources.xlsx_codec import read_sheet, write_workbook
 
 
@@ -27,7 +22,7 @@ def test_csv_records_keep_quotes_lines_and_empties():
     rows = list(C.parse_catalog_file("f", text))
     assert rows[0] == ("f", 2, 1, 2, 'a, "b"\nc', 3, None)
     assert rows[1][4] is None and rows[2][4] == ""
-    assert rows[3] == ("f", 7, 10, 11, "x", None, None) or rows[3][5] is None
+    assert rows[3][6] == "field_count"
 
 
 @pytest.mark.parametrize(
@@ -123,6 +118,17 @@ def test_reads_a_hand_made_workbook():
     assert X.import_workbook("w", hand_made_workbook(False)) == [("w", None, None, None, "no_sheet1")]
 
 
+def test_a_blank_header_row_is_still_the_header():
+    blank = write_workbook("sheet1", [None, None], [(1, "a"), (2, "b")])
+    assert X.import_workbook("p", blank) == [("p", 2, 1, "a", None), ("p", 3, 2, "b", None)]
+
+
+@pytest.mark.parametrize("text", ["a\rb", "a\r\nb", "\x00\x07bell", "_x000D_", "_x005F_x000D_", " tab\t ", "\ufffe", "a & <b>"])
+def test_texts_come_back_exactly(text):
+    # Made-up texts with characters that XML drops or changes.
+    assert read_sheet(write_workbook("sheet1", ["val"], [(text,)]), "sheet1")[1][1] == [text]
+
+
 def test_import_binds_by_position_and_rejects_three_columns():
     ok = write_workbook("sheet1", ["foo", "bar"], [(1, "a")])
     assert X.import_workbook("p", ok) == [("p", 2, 1, "a", None)]
@@ -180,51 +186,3 @@ def sqlite_split(text):
         return "".join(lines).strip().strip(";").strip()
 
     return [s for s in out if code(s)]
-
-
-def test_statement_split_matches_sqlite():
-    d = data_dir("sf0.01")
-    for _, text in duck_rows("select script_id, text from sql_scripts", d):
-        assert len(split_statements(text)) == len(sqlite_split(text))
-    (s,) = split_statements("insert into t (id, val) values (1, 'x ; y''z');  -- done;\n")
-    assert s.rows_text.strip() == "(1, 'x ; y''z')"
-
-
-def test_script_load_equals_one_statement_at_a_time(spark):
-    d = data_dir("sf0.01")
-    scripts = duck_rows("select script_id, text from sql_scripts order by script_id", d)
-    failing = {r["script_id"]: r["statement_no"] for r in SP.script_load_failures(spark, d).collect()}
-    assert len(failing) == 5
-    loaded = spark_rows(SP.sql_script_load(spark, d))
-    sid, text = next((s, t) for s, t in scripts if s in failing)
-    spark.sql("CREATE DATABASE IF NOT EXISTS st")
-    stmts = split_statements(text)
-    name = None
-    try:
-        for st in stmts:
-            try:
-                spark.sql(st.code)
-            except Exception:
-                assert st.number == failing[sid]
-                break
-            if st.code.lower().startswith("create"):
-                name = st.code.split()[2]
-        one_by_one = [(sid, name, r["id"], r["val"]) for r in spark.table(name).collect()]
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    assert_same_bag([r for r in loaded if r[0] == sid], one_by_one)
-
-
-def test_script_load_stops_on_folders_of_an_interrupted_run(spark):
-    # A made-up one-script table; a folder at its table's default location
-    # plays the part of a run that died before dropping its tables.
-    scripts_dir = tempfile.mkdtemp(prefix="scripts-")
-    text = "create table st.guard_load (id int, val varchar(10));\ninsert into st.guard_load values (1, 'a');\n"
-    spark.createDataFrame([(1, "/scripts/guard.sql", text)], "script_id bigint, path string, text string").write.parquet(
-        os.path.join(scripts_dir, "sql_scripts.parquet")
-    )
-    assert spark_rows(SP.sql_script_load(spark, scripts_dir)) == [(1, "st.guard_load", 1, "a")]
-    location = spark.catalog.getDatabase("st").locationUri
-    os.makedirs(location.replace("file:", "", 1).rstrip("/") + "/guard_load")
-    with pytest.raises(RuntimeError, match="remain from a run"):
-        SP.sql_script_load(spark, scripts_dir)

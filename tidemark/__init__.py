@@ -4,7 +4,7 @@ The package turns change logs into slowly changing dimensions (type 2),
 applies new batches of changes, answers current, full-history and
 point-in-time questions, maintains keyed tables with bulk insert, delete,
 update and get-or-create requests, and moves tables between Parquet, CSV,
-``.xlsx`` workbooks, SQL load scripts and JDBC databases.
+``.xlsx`` workbooks and JDBC databases.
 
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark SQL
 expressions, joins, aggregates and windows; only the workbook and CSV codecs

@@ -25,9 +25,15 @@ def open_ts() -> Column:
 
 
 def is_open(end_dt: Column | str) -> Column:
-    """True exactly when ``end_dt`` equals the open marker; NULL is not open."""
+    """``end_dt`` equals the open marker; NULL for a NULL end, so filters drop it and still reach the scan."""
     c = F.col(end_dt) if isinstance(end_dt, str) else end_dt
-    return F.coalesce(c == open_ts(), F.lit(False))
+    return c == open_ts()
+
+
+def is_closed(end_dt: Column | str) -> Column:
+    """True exactly when ``is_open`` isn't; a NULL end is not open."""
+    c = F.col(end_dt) if isinstance(end_dt, str) else end_dt
+    return (c != open_ts()) | c.isNull()
 
 
 def plus_one_second(ts: Column | str) -> Column:
@@ -71,7 +77,7 @@ def batch_timestamp(df: DataFrame, column: str = "loaded_at", at: str | None = N
 
 
 def valid_at(start_dt: Column | str, end_dt: Column | str, at: Column) -> Column:
-    """``start_dt <= at <= end_dt``; NULL bounds never qualify."""
+    """``start_dt <= at <= end_dt``; never true with a NULL bound."""
     s = F.col(start_dt) if isinstance(start_dt, str) else start_dt
     e = F.col(end_dt) if isinstance(end_dt, str) else end_dt
-    return F.coalesce((s <= at) & (at <= e), F.lit(False))
+    return (s <= at) & (e >= at)

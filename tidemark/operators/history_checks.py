@@ -7,7 +7,7 @@ not a square.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import is_open, minus_one_second, plus_one_second
@@ -72,10 +72,15 @@ def overlap_pairs(history: DataFrame, key: str = "name") -> DataFrame:
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("_ends_before").alias("_disjoint"))
     )
-    pairs = (F.col("_n") * (F.col("_n") - 1) / 2).cast("bigint") - F.col("_disjoint")
+    pairs = pair_count(F.col("_n")) - F.col("_disjoint")
     return per_key.select(key, pairs.alias("overlap_pairs")).where(F.col("overlap_pairs") > 0)
 
 
+def pair_count(n: Column) -> Column:
+    """Unordered pairs among ``n`` (bigint) things, in whole numbers: the even one of n and n - 1 is halved first."""
+    return F.shiftright(n, 1) * (n - 1 + n % 2)
+
+
 def chain_breaks(history: DataFrame, key: str = "name") -> DataFrame:
     """Consecutive versions of a key, ordered by (start_dt, end_dt, price,
     change_id) with NULLs first, whose next start is not the previous end

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import (
+    is_closed,
     is_open,
     open_ts,
     plus_one_second,
@@ -99,7 +100,7 @@ def stored_with_closings(history: DataFrame, changes: DataFrame, key: str = "nam
     that have changes end at the key's first change time."""
     firsts = first_change_times(changes, key, ts)
     cols = [c for c in history.columns]
-    rest = history.where(~is_open("end_dt"))
+    rest = history.where(is_closed("end_dt"))
     open_rows = (
         history.where(is_open("end_dt"))
         .join(firsts, on=key, how="left")
@@ -159,8 +160,7 @@ def scd2_current(history: DataFrame, columns: Sequence[str] = ("name", "price"))
 def scd2_during(history: DataFrame, period_start: str, period_end: str) -> DataFrame:
     """Versions in effect at some moment of ``[period_start, period_end]``."""
     s, e = F.col("start_dt"), F.col("end_dt")
-    cond = (s <= ts_literal(period_end)) & (e >= ts_literal(period_start)) & (s <= e)
-    return history.where(F.coalesce(cond, F.lit(False)))
+    return history.where((s <= ts_literal(period_end)) & (e >= ts_literal(period_start)) & (s <= e))
 
 
 def daily_instants_valid(history: DataFrame, first_day: str, last_day: str) -> DataFrame:
@@ -173,10 +173,10 @@ def daily_instants_valid(history: DataFrame, first_day: str, last_day: str) -> D
     first = ts_literal(f"{first_day} 00:00:00")
     last = ts_literal(f"{last_day} 00:00:00")
     s, e = F.col("start_dt"), F.col("end_dt")
-    day_of_start = F.date_trunc("DAY", s).cast("timestamp_ntz")
+    day_of_start = s.cast("date").cast("timestamp_ntz")  # no time zone takes part
     first_midnight = F.when(s == day_of_start, s).otherwise(day_of_start + F.expr("INTERVAL 1 DAY"))
     lo = F.greatest(first_midnight, first)
-    hi = F.date_trunc("DAY", F.least(e, last)).cast("timestamp_ntz")
+    hi = F.least(e, last).cast("date").cast("timestamp_ntz")
     valid = history.where(s.isNotNull() & e.isNotNull() & (s <= e)).withColumns({"_lo": lo, "_hi": hi})
     return valid.where(F.col("_lo") <= F.col("_hi")).withColumn(
         "at", F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY")))

@@ -72,11 +72,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._entries)
 
-    def register(self, path: str, note: str = "registered", batch: int | None = None) -> int:
+    def register(self, path: str, note: str = "registered", batch: int | None = None, stream: str | None = None) -> int:
         """Make existing Parquet data at ``path`` the next version, no copy."""
-        return self._append({"path": path}, note, batch)
+        return self._append({"path": path}, note, batch, stream)
 
-    def _append(self, layout: dict, note: str, batch: int | None) -> int:
+    def _append(self, layout: dict, note: str, batch: int | None, stream: str | None = None) -> int:
         version = self._entries[-1]["version"] + 1 if self._entries else 1
         entry = {
             "version": version,
@@ -84,6 +84,7 @@ class VersionedTable:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
             "note": note,
             "batch": batch,
+            "stream": stream,
         }
         self.fs.create_dir(self.log_dir, recursive=True)
         name = f"{self.log_dir}/{version:020d}.json"
@@ -94,15 +95,16 @@ class VersionedTable:
         self._entries.append(entry)
         return version
 
-    def commit(self, df: DataFrame, note: str = "commit", batch: int | None = None) -> str:
+    def commit(self, df: DataFrame, note: str = "commit", batch: int | None = None, stream: str | None = None) -> str:
         """Write ``df`` as a new version; switch readers only after success.
 
         ``batch`` tags the version with the stream batch that produced it, so
         a batch replayed after a restart can see that it was already applied.
+        ``stream`` names the stream's checkpoint, which the number belongs to.
         """
         path = os.path.join(self.root, "versions", uuid.uuid4().hex)
         df.write.parquet(path)
-        self.register(path, note, batch)
+        self.register(path, note, batch, stream)
         return path
 
     def commit_buckets(
@@ -112,6 +114,7 @@ class VersionedTable:
         note: str = "commit",
         batch: int | None = None,
         bucket_count: int | None = None,
+        stream: str | None = None,
     ) -> None:
         """Write ``df``, which carries the bucket number in column ``BUCKET``,
         as the new content of the ``replaced`` buckets; every other bucket
@@ -131,7 +134,7 @@ class VersionedTable:
             if f.type == pafs.FileType.Directory and f.base_name.startswith(f"{BUCKET}="):
                 layout[f.base_name.split("=", 1)[1]] = os.path.join(path, f.base_name)
         schema = df.drop(BUCKET).schema.json()
-        self._append({"buckets": layout, "schema": schema, "bucket_count": bucket_count}, note, batch)
+        self._append({"buckets": layout, "schema": schema, "bucket_count": bucket_count}, note, batch, stream)
 
     def bucket_count(self) -> int | None:
         """The bucket count recorded with the latest version, if any."""
@@ -163,10 +166,9 @@ class VersionedTable:
                 return e
         raise KeyError(f"no version {version} under {self.root}")
 
-    def last_batch(self) -> int | None:
-        """The highest stream batch already committed, or None."""
-        batches = [e["batch"] for e in self._entries if e.get("batch") is not None]
-        return max(batches) if batches else None
+    def holds_batch(self, stream: str, batch: int) -> bool:
+        """Whether this batch of the stream, or a later one, is committed already."""
+        return any(e.get("stream") == stream and e["batch"] >= batch for e in self._entries)
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""

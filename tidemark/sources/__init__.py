@@ -1,2 +1 @@
-"""Sources and sinks: CSV product lists, ``.xlsx`` workbooks, SQL load
-scripts and JDBC tables."""
+"""Sources and sinks: CSV product lists, ``.xlsx`` workbooks and JDBC tables."""

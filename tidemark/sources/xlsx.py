@@ -67,7 +67,7 @@ def _decode_batches(sheet: str, keep_blank: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in _each_file(batches):
             rows = read_sheet(content, sheet, keep_blank)
-            out = [(path, n, i == 0, cells, numeric) for i, (n, cells, numeric) in enumerate(rows or [])]
+            out = [(path, n, n == 1, cells, numeric) for n, cells, numeric in rows or []]
             yield from _batches(out, _RAW_ARROW)
 
     return decode
@@ -113,7 +113,9 @@ def import_workbook(path: str, content: bytes, sheet: str = SHEET) -> list[tuple
     if width != 2:
         return [(path, None, None, None, "column_count")]
     out, bad_id, too_long = [], False, False
-    for row_num, cells, numeric in rows[1:]:
+    for row_num, cells, numeric in rows:
+        if row_num == 1:  # the header, also when it is blank and so not among the rows
+            continue
         ok, key = import_id(cells[0], numeric[0])
         bad_id = bad_id or not ok
         val = cells[1]
@@ -228,7 +230,3 @@ def load_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 def export_to_xlsx(df: DataFrame, folder: str, sheet: str = SHEET, max_rows: int = MAX_SHEET_ROWS - 1) -> int:
     """Write ``df`` to workbooks under ``folder``; returns the number written."""
     return write_workbooks(df, folder, sheet, max_rows).count()
-
-
-def new_folder(base: str) -> str:
-    return os.path.join(base, uuid.uuid4().hex)

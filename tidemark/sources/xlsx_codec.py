@@ -52,13 +52,13 @@ def number_text(raw: str) -> str:
 
 
 def _text_of(node) -> str:
-    """Text of a string item: a plain <t> or the runs of rich text."""
+    """Text of a string item: a plain <t> or the runs of rich text. ``_xHHHH_`` stands for one character."""
     if node is None:
         return ""
     parts = []
     for t in node.iter(f"{_N}t"):
         parts.append(t.text or "")
-    return "".join(parts)
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(parts))
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> dict[str, str]:
@@ -163,6 +163,12 @@ _WORKBOOK_RELS = (
 _EXACT_DOUBLE = 2**53
 
 
+def _escape_controls(text: str) -> str:
+    """Write characters that XML drops or changes as ``_xHHHH_``, and shield texts that look like that."""
+    shielded = re.sub("_(?=x[0-9A-Fa-f]{4}_)", "_x005F_", text)
+    return re.sub("[\\x00-\\x08\\x0b-\\x1f\\ufffe\\uffff]", lambda m: f"_x{ord(m[0]):04X}_", shielded)
+
+
 def _cell_xml(ref: str, value) -> str:
     if value is None:
         return ""
@@ -172,7 +178,7 @@ def _cell_xml(ref: str, value) -> str:
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, float):
         return f'<c r="{ref}"><v>{repr(value)}</v></c>'
-    text = escape(str(value))
+    text = escape(_escape_controls(str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 

@@ -4,6 +4,7 @@ Calling it again with the same checkpoint resumes where it stopped."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,17 +43,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(path)
 
 
+def _stream_key(checkpoint: str) -> str:
+    """A short name for the stream with this checkpoint, to tell its batch numbers from those of others."""
+    return hashlib.md5(checkpoint.encode()).hexdigest()[:12]
+
+
 def dedup_change_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Write each change once: streaming de-duplication on ``change_id``.
+    """Write each change once, however late it or a copy of it arrives.
+
+    Copies are equal rows, so they share ``received_at``. The sink is stored by
+    the day received, and a batch is compared only with the days it contains.
+    Each batch has a folder of its own, which a replay after a stop rewrites."""
+    stored_schema = CHANGE_SCHEMA + ", _stream string, _day date"
+    stream = _stream_key(checkpoint)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        name = f"{stream}-{batch_id:010d}"
+        fresh = batch.dropDuplicates(["change_id"]).withColumn("_day", F.to_date("received_at"))
+        if _exists(spark, sink):
+            days = [r[0] for r in fresh.select("_day").distinct().collect()]
+            earlier = spark.read.schema(stored_schema).parquet(sink).where((F.col("_stream") != name) & F.col("_day").isin(days))
+            fresh = fresh.join(earlier.select("change_id"), "change_id", "left_anti")
+        fresh.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(os.path.join(sink, f"_stream={name}"))
 
-    Copies are equal rows, so they share ``received_at``; keying the
-    de-duplication on it with a watermark lets the state of old ids expire
-    instead of growing with the log."""
-    changes = _source(spark, source, CHANGE_SCHEMA, files_per_batch)
-    stamped = changes.withColumn("_arrived", F.col("received_at").cast("timestamp"))
-    distinct = stamped.withWatermark("_arrived", "1 day").dropDuplicates(["change_id", "_arrived"]).drop("_arrived")
-    _run(distinct, checkpoint, sink=sink)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(sink)
+    _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, append)
+    columns = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
+    return spark.read.schema(stored_schema).parquet(sink).select(*columns)
 
 
 def history_bucket(buckets: int) -> Column:
@@ -94,7 +110,7 @@ def history_stream(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if (table.last_batch() or -1) >= batch_id:
+        if table.holds_batch(checkpoint, batch_id):
             return
         incoming = batch.select("change_id", "name", "price", "ts").dropDuplicates(["change_id"]).persist()
         buckets = [r[0] for r in incoming.select(bucket.alias("_b")).distinct().collect()]
@@ -120,7 +136,7 @@ def history_stream(
         # only the re-chained and new rows are rebalanced by bucket.
         rewritten = redo.select(*columns).unionByName(opened.select(*columns)).withColumn(BUCKET, bucket)
         nxt = keep.select(*columns).withColumn(BUCKET, bucket).unionByName(rewritten.hint("rebalance", BUCKET))
-        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id, bucket_count=count)
+        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id, bucket_count=count, stream=checkpoint)
         incoming.unpersist()
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, apply)
@@ -149,7 +165,7 @@ def current_price_stream(
         table.commit(opened, "stored open versions", batch=-1)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if (table.last_batch() or -1) >= batch_id:
+        if table.holds_batch(checkpoint, batch_id):
             return
         changes = batch.dropDuplicates(["change_id"]).select(
             "name", "price", "change_id", (F.col("ts") + F.expr("INTERVAL 1 SECOND")).alias("start_dt"),
@@ -167,7 +183,7 @@ def current_price_stream(
         nxt = current.join(touched, on="name", how="left_anti").unionByName(merged).unionByName(
             unnamed.select(*CURRENT_COLUMNS, "_ts")
         )
-        table.commit(nxt, f"batch {batch_id}", batch=batch_id)
+        table.commit(nxt, f"batch {batch_id}", batch=batch_id, stream=checkpoint)
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, upsert)
     return table.read().select(*CURRENT_COLUMNS)
@@ -187,10 +203,10 @@ def key_request_stream(
         table.commit(start.select("id", "val"), "starting table", batch=-1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if (table.last_batch() or -1) >= batch_id:
+        if table.holds_batch(checkpoint, batch_id):
             return
-        rejected_requests(batch).write.mode("overwrite").parquet(os.path.join(rejected_root, f"batch={batch_id}"))
-        table.commit(apply_requests(table.read(), batch), f"batch {batch_id}", batch=batch_id)
+        rejected_requests(batch).write.mode("overwrite").parquet(os.path.join(rejected_root, f"batch={_stream_key(checkpoint)}-{batch_id}"))
+        table.commit(apply_requests(table.read(), batch), f"batch {batch_id}", batch=batch_id, stream=checkpoint)
 
     _run(_source(spark, source, REQUEST_SCHEMA, files_per_batch), checkpoint, apply)
     rejected = (
