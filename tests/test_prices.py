@@ -83,22 +83,22 @@ def test_hot_key_slicing_keeps_results(spark, job, sql):
 
 
 def T(text):
-    return dt.datetime.fromisoformat(f"2024-11-07 {text}") if len(text) <= 15 else dt.datetime.fromisoformat(text)
+    return dt.datetime.fromisoformat(f"2024-05-16 {text}") if len(text) <= 15 else dt.datetime.fromisoformat(text)
 
 
 OPEN = dt.datetime(2999, 12, 31, 23, 59, 59)
 
 # Made-up change log exercising every versioning rule.
 CHANGES = [
-    (1, "tea", 500, T("18:00:00")),
+    (1, "plum", 520, T("18:00:00")),
     (2, None, 1, T("18:00:00")),
     (3, None, 2, T("18:01:00")),
     (4, "coffee", 900, T("18:05:00")),
     (5, "coffee", 950, T("18:05:00.400000")),
-    (6, "tea", 550, T("18:10:00")),
+    (6, "plum", 550, T("18:10:00")),
     (7, "cocoa", None, T("18:15:00")),
     (8, "cocoa", 300, T("18:15:00")),
-    (9, "tea", 550, T("18:20:00")),
+    (9, "plum", 550, T("18:20:00")),
 ]
 EXPECTED_BOUNDS = {
     1: (T("18:00:01"), T("18:10:00")),
@@ -128,12 +128,12 @@ def test_build_follows_every_rule(spark, changes):
 @pytest.mark.parametrize(
     "at,expected",
     [
-        ("2024-11-07 18:00:00", set()),
-        ("2024-11-07 18:00:01", {1, 2}),
-        ("2024-11-07 18:05:00.2", {1, 2, 3}),
-        ("2024-11-07 18:10:00", {1, 2, 3, 5}),
-        ("2024-11-07 18:10:00.5", {2, 3, 5}),
-        ("2024-11-07 18:10:01", {2, 3, 5, 6}),
+        ("2024-05-16 18:00:00", set()),
+        ("2024-05-16 18:00:01", {1, 2}),
+        ("2024-05-16 18:05:00.2", {1, 2, 3}),
+        ("2024-05-16 18:10:00", {1, 2, 3, 5}),
+        ("2024-05-16 18:10:00.5", {2, 3, 5}),
+        ("2024-05-16 18:10:01", {2, 3, 5, 6}),
         ("2999-12-31 23:59:59", {2, 3, 5, 8, 9}),
         ("3000-01-01 00:00:00", set()),
     ],
@@ -151,13 +151,13 @@ def test_current_ignores_the_clock(spark, changes):
 
 def test_apply_closes_every_open_row_of_a_key(spark, changes):
     stored = spark.createDataFrame(
-        [("tea", 400, T("2024-01-01 00:00:00"), OPEN), ("tea", 410, T("2024-02-01 00:00:00"), OPEN),
+        [("plum", 400, T("2024-01-01 00:00:00"), OPEN), ("plum", 410, T("2024-02-01 00:00:00"), OPEN),
          (None, 5, T("2024-01-01 00:00:00"), OPEN), ("milk", 70, None, OPEN)],
         "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz",
     )
     h = scd2_apply(stored, changes).where(F.col("change_id").isNull()).collect()
     ends = sorted((r["name"] or "", r["price"], r["end_dt"]) for r in h)
-    assert ends == [("", 5, OPEN), ("milk", 70, OPEN), ("tea", 400, T("18:00:00")), ("tea", 410, T("18:00:00"))]
+    assert ends == [("", 5, OPEN), ("milk", 70, OPEN), ("plum", 400, T("18:00:00")), ("plum", 410, T("18:00:00"))]
 
 
 def model_history(rows):
@@ -273,18 +273,18 @@ def test_change_activity_counts_late_and_repeated_prices(spark):
     # judged in (ts, change_id) order over the whole log, so the late change
     # 3 sits between 1 and 2.
     rows = [
-        (0, "tea", 500, T("17:30:00"), 1),
-        (1, "tea", 500, T("18:00:00"), 1),
-        (2, "tea", 500, T("18:10:00"), 1),
-        (3, "tea", 600, T("18:05:00"), 2),
-        (3, "tea", 600, T("18:05:00"), 2),
-        (4, "tea", 500, T("18:20:00"), 2),
+        (0, "plum", 520, T("17:30:00"), 1),
+        (1, "plum", 520, T("18:00:00"), 1),
+        (2, "plum", 520, T("18:10:00"), 1),
+        (3, "plum", 600, T("18:05:00"), 2),
+        (3, "plum", 600, T("18:05:00"), 2),
+        (4, "plum", 520, T("18:20:00"), 2),
         (5, None, 1, T("18:00:00"), 2),
     ]
     log = spark.createDataFrame(rows, "change_id bigint, name string, price int, ts timestamp_ntz, batch_no int")
-    stored = spark.createDataFrame([("tea", 400, T("17:00:00"), OPEN)], "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz")
+    stored = spark.createDataFrame([("plum", 400, T("17:00:00"), OPEN)], "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz")
     got = {(r["name"], r["batch_no"]): tuple(r)[2:] for r in checks.change_activity(stored, log).collect()}
-    assert got == {("tea", 1): (3, 0, 1, 0.0, 1 / 3), ("tea", 2): (2, 1, 1, 0.5, 0.5)}
+    assert got == {("plum", 1): (3, 0, 1, 0.0, 1 / 3), ("plum", 2): (2, 1, 1, 0.5, 0.5)}
 
 
 def test_restore_commits_an_earlier_version_without_copying(spark):
