@@ -4,7 +4,8 @@ A text starts as single characters. An agenda holds the adjacent pairs that
 form a piece of the vocabulary, best score first and leftmost among equals;
 pairs are merged in that order until none is left. Characters without a piece
 become bytes. No piece runs past the end of a word, so words are encoded one
-by one and remembered.
+by one and remembered. The new words of each batch are checked against the
+sentencepiece library.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ class PieceEncoder:
         if crossing := [p for p in self.ids if re.search("[^▁]▁", p)]:
             raise ValueError(f"pieces that run past a word's end: {crossing[:5]}")
         self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
 
     def encode_word(self, word: str) -> list[int]:
         """Merge the word's characters by the agenda; ``word`` has its leading ``▁``."""
@@ -69,20 +71,33 @@ class PieceEncoder:
                 ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
         return ids
 
-    def _word(self, word: str) -> bytes:
-        if (ids := self.known.get(word)) is None:
-            ids = np.array(self.encode_word(word), "<u4").tobytes()
-            if len(word) <= LONG_WORD:
-                if len(self.known) >= MAX_WORDS:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Begin id, the text's ids, end id. A null text counts as empty."""
-        marked = "▁" + text.replace(" ", "▁") if text else ""
-        body = b"".join(self._word(m[0]) for m in _WORDS.finditer(marked))
-        return np.concatenate([[self.model.bos_id()], np.frombuffer(body, "<u4"), [self.model.eos_id()]]).astype("<u4")
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Encode and remember new words; returns those that are too long for that."""
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        fresh = [w for w in words if w not in self.known]
+        library = self.model.encode([w[1:].replace("▁", " ") for w in fresh], num_threads=1)  # it puts the first mark itself
+        found = {}
+        for word, right in zip(fresh, library, strict=True):
+            ids = self.encode_word(word)
+            if ids != right and word != "▁":  # alone, that is the empty text, which the library doesn't mark
+                self.differing.add(word)
+                ids = right
+            found[word] = np.array(ids, "<u4").tobytes()
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONG_WORD)
+        return {w: ids for w, ids in found.items() if len(w) > LONG_WORD}
+
+    def encode_all(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[bool]]:
+        """For each text the begin id, its ids and the end id, and whether the library gave the same for all its words.
+
+        Null texts count as empty.
+        """
+        words = [_WORDS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts]
+        long = self._learn(set().union(*words))
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
+        one = (lambda w: long[w] if w in long else self.known[w]) if long else self.known.__getitem__
+        ids = [np.frombuffer(b"".join([begin, *map(one, w), end]), "<u4") for w in words]
+        return ids, [self.differing.isdisjoint(w) if self.differing else True for w in words]
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -102,8 +117,8 @@ def encode_pieces(docs: DataFrame, model: str, full: bool = True) -> DataFrame:
     32-bit integers), decoded_sha256 (of the UTF-8 text), agreed and, if
     ``full``, the ids and the decoded text themselves. Begin and end ids are
     included. ``agreed`` says whether the agenda gave what the sentencepiece
-    library gives: each batch is checked, and where they differ the library's
-    ids are returned. Null and empty texts hold the begin and end ids only.
+    library gives for each word; a word where they differ takes the library's
+    ids. Null and empty texts hold the begin and end ids only.
     """
     kinds = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string(), "agreed": pa.bool_()}
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, agreed boolean"
@@ -116,17 +131,16 @@ def encode_pieces(docs: DataFrame, model: str, full: bool = True) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 batch = whole.slice(at, DOCS_AT_ONCE)
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                right = words.model.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-                decoded = words.model.decode(right, num_threads=1)
-                packed = [np.array(ids, "<u4").tobytes() for ids in right]
+                encoded, agreed = words.encode_all(batch.column("text").to_pylist())
+                ids = [x.tolist() for x in encoded]
+                decoded = words.model.decode(ids, num_threads=1)
                 columns = {
                     "doc_id": batch.column("doc_id"),
-                    "n_tokens": [len(ids) for ids in right],
-                    "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed],
+                    "n_tokens": [len(x) for x in ids],
+                    "ids_sha256": [hashlib.sha256(x).hexdigest() for x in encoded],
                     "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in decoded],
-                    "agreed": [words.encode(t).tobytes() == ids for t, ids in zip(texts, packed, strict=True)],
-                    "ids": right,
+                    "agreed": agreed,
+                    "ids": ids,
                     "decoded": decoded,
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(columns[c], k) for c, k in kinds.items()], list(kinds))
