@@ -217,6 +217,16 @@ def test_pieces_match_the_library(docs, rows, empty):
     assert piece_encoding.encode_pieces(empty, tokenizer_file("piece_bpe_32k.model")).count() == 0
 
 
+def test_words_merge_alike_with_both_agendas_and_texts_match_the_library():
+    encoder = piece_encoding.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
+    rng = random.Random(5)
+    signs = "aaeeinrst   ▁.é中ไ\x00\t\U0001f600"  # texts made up for this test, long words among them
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 90))) for _ in range(500)] + [" ", "a ", "  a", "▁", "<s> </s>", "mississippi" * 50]
+    found, agreed = encoder.encode_all([*texts, None])
+    assert all(agreed) and [x.tolist() for x in found] == encoder.model.encode([*texts, ""], add_bos=True, add_eos=True)
+    assert all(encoder._merge_short(w) == encoder._merge_long(w) for w in [*encoder.known, "▁" + "mississippi" * 50])
+
+
 def test_near_duplicates_match_all_pairs(spark, empty):
     rng, made = random.Random(9), []
     for group in range(12):

@@ -45,7 +45,28 @@ class PieceEncoder:
         self.differing: set[str] = set()
 
     def encode_word(self, word: str) -> list[int]:
-        """Merge the word's characters by the agenda; ``word`` has its leading ``▁``."""
+        """The word's ids; ``word`` has its leading ``▁``."""
+        ids: list[int] = []
+        for part in self._merge_short(word) if len(word) <= LONG_WORD else self._merge_long(word):
+            ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """Merge the word's characters by an agenda that is a plain list with one score for each adjacent pair."""
+        parts, score, never = list(word), self.scores.get, float("-inf")
+        agenda = [score(word[i : i + 2], never) for i in range(len(word) - 1)]
+        while agenda and (best := max(agenda)) > never:
+            at = agenda.index(best)
+            parts[at] += parts.pop(at + 1)
+            del agenda[at]
+            if at:
+                agenda[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(agenda):
+                agenda[at] = score(parts[at] + parts[at + 1], never)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """As ``_merge_short``, with a heap for the agenda, so that the time hardly grows faster than the word."""
         parts: list[str | None] = list(word)
         after = [*range(1, len(parts)), -1]
         before = [*range(-1, len(parts) - 1)]
@@ -65,11 +86,7 @@ class PieceEncoder:
                     heappush(agenda, (-scores[p], left, p))
             if (earlier := before[left]) >= 0 and (p := parts[earlier] + pair) in scores:
                 heappush(agenda, (-scores[p], earlier, p))
-        ids: list[int] = []
-        for part in parts:
-            if part is not None:
-                ids += [self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()]
-        return ids
+        return [part for part in parts if part is not None]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encode and remember new words; returns those that are too long for that."""
