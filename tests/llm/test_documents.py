@@ -172,6 +172,20 @@ def test_filter_gives_back_quantised_counts():
     assert (held.counts(keys + np.uint64(10**6)) > 0).mean() < 0.01
 
 
+def test_filter_grows_with_its_entries():
+    sizes = [len(language_model.CountFilter.build(np.arange(n, dtype=np.uint64), np.ones(n, int)).bits) for n in (1000, 16_000, 256_000)]
+    assert sizes[1] == 16 * sizes[0] and sizes[2] == 16 * sizes[1]
+
+
+def test_model_scores_do_not_depend_on_the_number_of_segments(docs, monkeypatch):
+    whole = bag(language_model.score_texts(docs), "doc_id", "n_tokens", F.round("base_score", 4))
+    one = sum(r.score for r in language_model.score_texts(docs).collect())
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 500)
+    split = language_model.score_texts(docs)
+    assert bag(split, "doc_id", "n_tokens", F.round("base_score", 4)) == whole
+    assert sum(r.score for r in split.collect()) == pytest.approx(one, rel=0.01)
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     path, folder = tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token_test")
     token_files.write_tokens(docs, folder, path, end_id=0)

@@ -1,11 +1,13 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model holds counts of words and of word pairs, quantised on a log scale. An
-n-gram with the quantised count q is put into the filter q times, as (n-gram, 1)
-to (n-gram, q); membership probes find the largest of these and so the count.
-Pairs are counted between frequent words, with all others as one more word. What
-a pair says is smoothed by the word's own share; words that the filter lacks
-share one probability.
+The model holds counts of all words and of neighbouring word pairs, quantised on
+a log scale. Pairs are counted between frequent words, with all others as one more word. An n-gram with the quantised count q is put into the filter q
+times, as (n-gram, 1) to (n-gram, q); membership probes find the largest of these
+and so the count. What a pair says is smoothed by the word's own share; words that
+the filter lacks share one probability.
+
+The filter grows with the documents. It is split into segments by n-gram hash. Each
+is built and probed in one task, so no machine has to hold the whole filter.
 """
 
 from __future__ import annotations
@@ -13,10 +15,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -26,22 +28,39 @@ from tidemark.llm.common import documents, id_remainder, map_arrow, stored
 
 #: Documents whose id leaves this remainder are not learnt from.
 FOLDS, HELD_OUT = 5, 1
-#: The filter's size (16 MB), probes per entry, and entries for single words at most.
-BITS, PROBES, CAPACITY = 2**27, 4, 12_000_000
-#: Words between which pairs are counted at most.
-PAIR_WORDS = 1_000
+#: Filter bits per entry at least, and probes per entry.
+ENTRY_BITS, PROBES = 16, 4
+#: There is one filter segment for so many tokens.
+SEGMENT_TOKENS = 4_000_000
 #: Each step on the count scale is this much larger; there are at most LEVELS.
 STEP, LEVELS = 1.25, 128
 PRIOR, DISCOUNT = 200.0, 0.75
+#: Words between which pairs are counted at most.
+PAIR_WORDS = 1_000
 #: Exact counts are broadcast for so many words at most; those of other words are joined.
 HEAD_WORDS = 200_000
-MAX_WORDS, DOCS_AT_ONCE = 500_000, 500
+#: Words counted before a task passes them on, and bytes of text whose n-grams are looked up together.
+MAX_WORDS, BLOCK_BYTES = 500_000, 8_000_000
 END = b""
+END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
 
 
-def tokens(text: str | None) -> list[bytes]:
+def tokens(texts: pa.Array) -> pa.ListArray:
     """Words between white space with A-Z in lower case, then the end token."""
-    return [*(text or "").encode().lower().split(), END]
+    ended = pc.binary_join_element_wise(pc.fill_null(texts, ""), " ", "")  # the last space leaves an empty word behind it
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
+
+
+def blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices with about BLOCK_BYTES of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = [*np.unique(ends // BLOCK_BYTES, return_index=True)[1].tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def held_out(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array([id_remainder(i, FOLDS) == HELD_OUT for i in batch.column("doc_id").to_pylist()], bool)
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -56,49 +75,57 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def positions(keys: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarray]:
-    """The filter bits of entries (n-gram, level), one array per probe."""
-    first = mix(keys + levels.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    second = mix(first) | np.uint64(1)
-    for i in range(PROBES):
-        yield (first + np.uint64(i) * second) & np.uint64(BITS - 1)
-
-
 class CountFilter:
-    """Quantised n-gram counts in a bit array."""
+    """Quantised n-gram counts in a bit array, whose size is a power of two."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    @staticmethod
+    def positions(keys: np.ndarray, at: int, size: int) -> Iterator[np.ndarray]:
+        """The filter bits of entries (n-gram, level), one array per probe."""
+        first = mix(keys + np.uint64(at * 0x9E3779B97F4A7C15 % 2**64))
+        second = mix(first) | np.uint64(1)
+        for i in range(PROBES):
+            yield (first + np.uint64(i) * second) & np.uint64(size - 1)
+
     @classmethod
     def build(cls, keys: np.ndarray, levels: np.ndarray) -> CountFilter:
-        bits = np.zeros(BITS, bool)
+        """A filter with room for all entries."""
+        size = 1 << (ENTRY_BITS * max(int(levels.sum()), 1) - 1).bit_length()
+        bits = np.zeros(size, bool)
         for n in range(1, LEVELS):
-            keys, levels = keys[levels >= n], levels[levels >= n]
-            for spots in positions(keys, np.full(len(keys), n)):
+            kept = levels >= n
+            keys, levels = keys[kept], levels[kept]
+            if not len(keys):
+                break
+            for spots in cls.positions(keys, n, size):
                 bits[spots] = True
         return cls(np.packbits(bits, bitorder="little"))
 
-    def _holds(self, keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        found = np.ones(len(keys), bool)
-        for spots in positions(keys, levels):
-            found &= (self.bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level up to which the filter holds each n-gram; 0 where it is unknown.
+
+        Going up from 1, a wrong hit adds one level at most times, whereas a search by halves could end far up.
+        """
+        found, open_ = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        for n in range(1, LEVELS):
+            for i, spots in enumerate(self.positions(keys[open_], n, 8 * len(self.bits))):
+                held = (self.bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                all_held = held if i == 0 else all_held & held
+            open_ = open_[all_held]
+            if not len(open_):
+                break
+            found[open_] = n
         return found
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Probe for the highest level held, halving the range each time; 0 where an n-gram is unknown."""
-        keys, back = np.unique(keys, return_inverse=True)
-        low, high = np.zeros(len(keys), np.int64), np.full(len(keys), LEVELS)
-        while (open_ := high - low > 1).any():
-            middle = (low + high) // 2
-            held = self._holds(keys, middle)
-            low, high = np.where(open_ & held, middle, low), np.where(open_ & ~held, middle, high)
-        return np.where(low > 0, STEP ** (low - 0.5), 0.0)[back]
+        return count_of(self.levels(keys))
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """Keys of whole words; the top bit keeps them apart from pairs."""
-    return np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in words], np.uint64)
+def count_of(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level's counts, 0 for level 0."""
+    return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -106,10 +133,11 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                if id_remainder(doc_id, FOLDS) != HELD_OUT:
-                    found.update(tokens(text.as_py()))
+        for whole in batches:
+            for batch in blocks(whole):
+                times = tokens(batch.column("text").filter(pa.array(~held_out(batch)))).flatten().value_counts()
+                for word, n in zip(times.field(0).cast(pa.binary()).to_pylist(), times.field(1).to_pylist(), strict=True):
+                    found[word] += n
                 if len(found) > MAX_WORDS:
                     yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
                     found.clear()
@@ -119,69 +147,77 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(counted, "word_counts")
 
 
-def symbols(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
-    """Numbers of frequent words; all others share 0."""
-    return np.fromiter((frequent.get(w, 0) for w in words), np.int64, len(words))
-
-
-def pair_keys(found: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Keys of each symbol with the one before it; the first of a text follows an end token, which is -1 here."""
-    before = np.concatenate([[-1], found[:-1]])
-    before[firsts] = -1
-    return ((before + 1) << 32 | found).astype(np.int64)
+class Block:
+    """The tokens of some documents, as places in the keys of their different words."""
 
+    def __init__(self, row: dict):
+        self.lengths = np.array(row["n_tokens"], np.int64)
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        self.words = np.frombuffer(row["words"], np.uint64)
+        self.places = np.frombuffer(pa.decompress(row["places"], 4 * int(self.lengths.sum()), "zstd"), np.uint32)
 
-def count_pairs(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
-    """Counts of neighbouring symbols in the documents that are learnt from: key and n.
-
-    There are no more keys than the square of the number of frequent words.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch = whole.slice(at, DOCS_AT_ONCE)
-                learnt = [tokens(t) for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True) if id_remainder(i, FOLDS) != HELD_OUT]
-                firsts = np.cumsum([0, *map(len, learnt)])[:-1]
-                if learnt:
-                    keys, n = np.unique(pair_keys(symbols(list(chain.from_iterable(learnt)), frequent), firsts), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    return map_arrow(docs.select("doc_id", "text"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-class Model:
-    """Text probabilities from the filter.
-
-    ``total``: tokens learnt from. ``rest``: share of all words that the filter
-    lacks; they count as one word. ``frequent``: numbers of the words whose
-    neighbours are counted. ``shares``: share of each number among all tokens.
-    """
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the value of the word before it; the first of a text follows an end token."""
+        found = np.roll(values[self.places], 1)
+        found[self.firsts] = values[self.words == END_KEY][0]
+        return found
 
-    def __init__(self, counts: CountFilter, total: int, rest: float, frequent: dict[bytes, int], shares: np.ndarray):
-        self.counts, self.total, self.rest, self.frequent, self.shares = counts, total, rest, frequent, shares
+    def symbols(self, frequent: np.ndarray) -> np.ndarray:
+        """The keys of frequent words; all others share 0."""
+        return np.where(np.isin(self.words, frequent), self.words, np.uint64(0))
 
-    def words(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's share of all words, less what is set aside for new ones."""
-        own = np.maximum(self.counts.counts(word_keys(words)) - DISCOUNT, 0) / max(self.total, 1)
-        return np.log10(np.where(own > 0, np.minimum(own, 1.0), self.rest))
+    def ngrams(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of all words and pairs; where in them each word, then each token's pair is."""
+        symbols = self.symbols(frequent)
+        pairs = mix(self.before(mix(symbols + np.uint64(1))) + symbols[self.places])
+        return np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
 
-    def gains(self, words: list[bytes], firsts: np.ndarray) -> np.ndarray:
-        """log10 of how much likelier each word's symbol is after the one before it than anywhere."""
-        pairs, back = np.unique(pair_keys(symbols(words, self.frequent), firsts), return_inverse=True)
-        alone = self.shares[pairs & 0xFFFFFFFF]
-        before = np.where(pairs >> 32 == 0, self.shares[self.frequent[END]], self.shares[(pairs >> 32) - 1]) * self.total
-        chance = (self.counts.counts(mix(pairs.view(np.uint64)) >> np.uint64(1)) + PRIOR * alone) / (before + PRIOR)
-        return np.log10(np.minimum(chance, 1.0) / alone)[back]
 
+def block_ngrams(coded: DataFrame, segments: int, frequent: np.ndarray) -> DataFrame:
+    """Each block's n-grams and how often they occur in documents that are learnt from, by filter segment."""
+    bounds = np.array([(i << 64) // segments for i in range(1, segments)], np.uint64)
 
-def least_level(histogram: dict[int, int], room: int, per_level: bool) -> int:
-    """The lowest level from which all words fit into ``room``, where each takes one place or, ``per_level``, one for each of its levels."""
-    for at in range(LEVELS, 0, -1):
-        room -= histogram.get(at, 0) * (at if per_level else 1)
-        if room < 0:
-            return at + 1
-    return 1
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                block = Block(row)
+                keys, back = block.ngrams(frequent)
+                learnt = np.repeat(~np.array(row["held_out"], bool), block.lengths)
+                times = np.concatenate([np.bincount(block.places[learnt], minlength=len(block.words)), learnt])
+                counts = np.bincount(back, times, len(keys)).astype(np.uint32)
+                cuts = np.searchsorted(keys, bounds)
+                parts = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, counts)]
+                yield pa.RecordBatch.from_pydict({"segment": pa.array(range(segments), pa.int32()), "block": [row["block"]] * segments, "keys": parts[0], "counts": parts[1]})
+
+    return map_arrow(coded.select("block", "words", "places", "docs.n_tokens", "docs.held_out"), split, "segment int, block long, keys binary, counts binary")
+
+
+def filter_levels(ngrams: DataFrame, segments: int) -> DataFrame:
+    """Build each filter segment and look up the n-grams of all blocks in it: block, segment and levels."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "segment", "keys", "counts")), strict=True)]
+        if not rows:
+            return
+        names, numbers, keys, counts = zip(*rows)
+        ends = np.cumsum([len(k) // 8 for k in keys])[:-1]
+        keys, back = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
+        counts = np.bincount(back, np.frombuffer(b"".join(counts), np.uint32), len(keys))
+        held = CountFilter.build(keys[counts > 0], level(counts[counts > 0]))
+        levels = [x.tobytes() for x in np.split(held.levels(keys)[back], ends)]
+        yield pa.RecordBatch.from_pydict({"block": list(names), "segment": pa.array(numbers, pa.int32()), "levels": levels})
+
+    return map_arrow(ngrams.repartitionById(segments, F.col("segment")), look_up, "block long, segment int, levels binary")
+
+
+def log_chances(block: Block, counts: np.ndarray, back: np.ndarray, total: int, rest: float, frequent: np.ndarray, other: int) -> np.ndarray:
+    """log10 of each token's probability after the one before it."""
+    words, pairs = counts[back[: len(block.words)]], counts[back[len(block.words) :]]
+    alone = np.where(words > 0, np.minimum(np.maximum(words - DISCOUNT, 0) / max(total, 1), 1.0), rest)
+    times = np.where(block.symbols(frequent) > 0, words, other) + 0.5
+    shares = (times / (total + 0.5 * (len(frequent) + 1)))[block.places]
+    return np.log10(alone)[block.places] + np.log10(np.minimum((pairs + PRIOR * shares) / (block.before(times) + PRIOR), 1.0) / shares)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -191,60 +227,62 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learnt from contain), train_tokens, base_score (word frequencies with half
     an occurrence added to each) and score (the model), both as log10 of the
     text's probability. Null and empty texts hold just the end token. All words
-    are counted; those too rare for the filter's size score as new ones.
+    are counted, however rare.
     """
     spark = docs.sparkSession
     words = count_words(docs)
     scale = F.least(F.floor(F.log("n") / F.lit(math.log(STEP)) + 1e-9) + 1, F.lit(LEVELS - 1)).cast("int")
     histogram = {r["q"]: r["c"] for r in words.groupBy(scale.alias("q")).agg(F.count("*").alias("c")).collect()}  # LEVELS rows at most
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # What is gathered here is bounded by PAIR_WORDS, CAPACITY and HEAD_WORDS whatever the corpus.
-    at_least = lambda room, each: words.where(scale >= least_level(histogram, room, each)).toArrow()
-    often = at_least(PAIR_WORDS, False)
-    frequent = {END: 1} | {w: i + 2 for i, w in enumerate(x for x in often["word"].to_pylist() if x != END)}
-    pairs = count_pairs(docs, frequent).toArrow()
-    common = at_least(CAPACITY, True)
-    names, counts = common["word"].to_pylist(), common["n"].to_numpy()
-    counted = dict(zip(often["word"].to_pylist(), often["n"].to_pylist(), strict=True))
-    shares = np.array([total - sum(counted.values()), *(counted.get(w, 0) for w in frequent)], float)
-    keys = np.concatenate([word_keys(names), mix(pairs["key"].to_numpy().view(np.uint64)) >> np.uint64(1)])
-    bits = CountFilter.build(keys, level(np.concatenate([counts, pairs["n"].to_numpy()])))
-    rest = (total - counts.sum() + DISCOUNT * len(names) + 1) / (total + 1)
-    model = spark.sparkContext.broadcast(Model(bits, total, min(rest, 1.0), frequent, (shares + 0.5) / (total + 0.5 * len(shares))))
-    head_rows = at_least(HEAD_WORDS, False)
+    head_rows = words.where(scale >= least_level(histogram, HEAD_WORDS)).toArrow()
     head = spark.sparkContext.broadcast(dict(zip(head_rows["word"].to_pylist(), head_rows["n"].to_pylist(), strict=True)))
+    often = words.where(scale >= least_level(histogram, PAIR_WORDS)).toArrow()
+    frequent = np.array([xxhash.xxh3_64_intdigest(w) for w in {END, *often["word"].to_pylist()}], np.uint64)
+    other = total - sum(often["n"].to_pylist())
     below = math.log10(total + 0.5 * (distinct + 1))
+    rest = min((DISCOUNT * distinct + 1) / (total + 1), 1.0)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances: dict[bytes, float] = {}
-        task, row, exact = TaskContext.get().partitionId(), 0, head.value
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, exact = TaskContext.get().partitionId() << 32, head.value
         for whole in batches:
-            for at in range(0, whole.num_rows, DOCS_AT_ONCE):
-                batch, out = whole.slice(at, DOCS_AT_ONCE), []
-                texts = [tokens(t) for t in batch.column("text").to_pylist()]
-                flat = list(chain.from_iterable(texts))
-                if len(chances) > MAX_WORDS:
-                    chances.clear()
-                fresh = [w for w in set(flat) if w not in chances]
-                chances.update(zip(fresh, model.value.words(fresh).tolist(), strict=True))
-                firsts = np.cumsum([0, *map(len, texts)])[:-1]
-                logs = np.fromiter(map(chances.__getitem__, flat), float, len(flat)) + model.value.gains(flat, firsts)
-                times = np.fromiter((exact.get(w, -1) for w in flat), float, len(flat))
+            for batch in blocks(whole):
+                texts = tokens(batch.column("text"))
+                lengths = texts.value_lengths().to_numpy().astype(np.int64)
+                firsts, coded = np.cumsum(lengths) - lengths, texts.flatten().dictionary_encode()
+                places, different = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
+                names = different.to_pylist()
+                times = np.fromiter((exact.get(w, -1) for w in names), float, len(names))
                 base = np.where(times < 0, 0, np.log10(np.abs(times) + 0.5)) - below
-                sums = [np.add.reduceat(x, firsts).tolist() for x in (times >= 0, base, logs)]
-                for doc_id, found, known, plain, full in zip(batch.column("doc_id").to_pylist(), texts, *sums, strict=True):
-                    rare = [w for w in found if w not in exact]
-                    out.append((task, row, doc_id, id_remainder(doc_id, FOLDS) == HELD_OUT, len(found), int(known), plain, full, rare))
-                    row += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds, strict=True)], names_)
-
-    names_ = ["task", "row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rare"]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-    schema = "task int, row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<binary>"
-    scored = stored(map_arrow(docs.select("doc_id", "text"), score, schema), "model_scores")
-    rare = scored.select("task", "row", F.explode("rare").alias("word")).join(words, "word", "left")
-    found = rare.groupBy("task", "row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("added"))
-    return scored.drop("rare").join(found, ["task", "row"], "left").select(
+                known = (times >= 0)[places]
+                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(~known, firsts, dtype=np.int64))]), pa.int32()), different.take(pa.array(places[~known])))
+                columns = [batch.column("doc_id"), pa.array(held_out(batch)), pa.array(lengths), pa.array(np.add.reduceat(known, firsts, dtype=np.int64)), pa.array(np.add.reduceat(base[places], firsts)), rare]
+                rows = pa.StructArray.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "known", "base", "rare"])
+                keys = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)
+                packed = pa.compress(places.astype(np.uint32).tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name]), pa.array([keys.tobytes()]), pa.array([packed]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], ["block", "words", "places", "docs"]
+                )
+                name += 1
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                block = Block(row)
+                counts = count_of(np.frombuffer(b"".join(row["levels"]), np.uint8))
+                logs = log_chances(block, counts, block.ngrams(frequent)[1], total, rest, frequent, other)
+                sums = np.add.reduceat(logs, block.firsts)
+                yield pa.RecordBatch.from_pydict({"block": [row["block"]] * len(sums), "row": pa.array(range(len(sums)), pa.int32()), "score": sums})
+
+    schema = "block long, words binary, places binary, docs array<struct<doc_id long, held_out boolean, n_tokens long, known long, base double, rare array<binary>>>"
+    coded = stored(map_arrow(docs.select("doc_id", "text"), code, schema), "coded_texts")
+    segments = max(1, math.ceil(total / SEGMENT_TOKENS))
+    levels = filter_levels(block_ngrams(coded, segments, frequent), segments).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"].alias("levels"))
+    scores = map_arrow(coded.select("block", "words", "places", "docs.n_tokens").join(levels, "block"), score, "block long, row int, score double")
+    each = lambda *fields: coded.select("block", F.posexplode(F.arrays_zip(*(F.col(f"docs.{f}").alias(f) for f in fields))).alias("row", "doc")).select("block", "row", "doc.*")
+    rare = each("rare").select("block", "row", F.explode("rare").alias("word")).join(words, "word", "left")
+    found = rare.groupBy("block", "row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("added"))
+    return each("doc_id", "held_out", "n_tokens", "known", "base").join(scores, ["block", "row"]).join(found, ["block", "row"], "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -255,6 +293,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def least_level(histogram: dict[int, int], room: int) -> int:
+    """The lowest level from which all words fit into ``room``."""
+    for at in range(LEVELS, 0, -1):
+        room -= histogram.get(at, 0)
+        if room < 0:
+            return at + 1
+    return 1
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all stored documents with a model learnt from four fifths of them."""
     return score_texts(documents(spark, data_dir))
