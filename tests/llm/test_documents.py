@@ -186,6 +186,15 @@ def test_model_scores_do_not_depend_on_the_number_of_segments(docs, monkeypatch)
     assert sum(r.score for r in split.collect()) == pytest.approx(one, rel=0.01)
 
 
+def test_model_scores_know_the_order_of_rare_words(spark):
+    # Invented words, all equally frequent.
+    words = [f"w{i}" for i in range(3000)]
+    learnt = [i for i in range(60) if zlib.crc32(str(i).encode()) % 5 != 1]
+    made = [(i, " ".join(words)) for i in learnt[:30]] + [(learnt[30], " ".join(words[::-1]))]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert scores[learnt[0]] > scores[learnt[30]] + 1000
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     path, folder = tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token_test")
     token_files.write_tokens(docs, folder, path, end_id=0)

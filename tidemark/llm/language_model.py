@@ -1,7 +1,7 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model holds counts of all words and of neighbouring word pairs, quantised on
-a log scale. Pairs are counted between frequent words, with all others as one more word. An n-gram with the quantised count q is put into the filter q
+The model holds counts of all words and of all neighbouring word pairs, quantised
+on a log scale. An n-gram with the quantised count q is put into the filter q
 times, as (n-gram, 1) to (n-gram, q); membership probes find the largest of these
 and so the count. What a pair says is smoothed by the word's own share; words that
 the filter lacks share one probability.
@@ -35,8 +35,6 @@ SEGMENT_TOKENS = 4_000_000
 #: Each step on the count scale is this much larger; there are at most LEVELS.
 STEP, LEVELS = 1.25, 128
 PRIOR, DISCOUNT = 200.0, 0.75
-#: Words between which pairs are counted at most.
-PAIR_WORDS = 1_000
 #: Exact counts are broadcast for so many words at most; those of other words are joined.
 HEAD_WORDS = 200_000
 #: Words counted before a task passes them on, and bytes of text whose n-grams are looked up together.
@@ -162,18 +160,13 @@ class Block:
         found[self.firsts] = values[self.words == END_KEY][0]
         return found
 
-    def symbols(self, frequent: np.ndarray) -> np.ndarray:
-        """The keys of frequent words; all others share 0."""
-        return np.where(np.isin(self.words, frequent), self.words, np.uint64(0))
-
-    def ngrams(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of all words and pairs; where in them each word, then each token's pair is."""
-        symbols = self.symbols(frequent)
-        pairs = mix(self.before(mix(symbols + np.uint64(1))) + symbols[self.places])
+        pairs = mix(self.before(mix(self.words)) + self.words[self.places])
         return np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
 
 
-def block_ngrams(coded: DataFrame, segments: int, frequent: np.ndarray) -> DataFrame:
+def block_ngrams(coded: DataFrame, segments: int) -> DataFrame:
     """Each block's n-grams and how often they occur in documents that are learnt from, by filter segment."""
     bounds = np.array([(i << 64) // segments for i in range(1, segments)], np.uint64)
 
@@ -182,7 +175,7 @@ def block_ngrams(coded: DataFrame, segments: int, frequent: np.ndarray) -> DataF
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 block = Block(row)
-                keys, back = block.ngrams(frequent)
+                keys, back = block.ngrams()
                 learnt = np.repeat(~np.array(row["held_out"], bool), block.lengths)
                 times = np.concatenate([np.bincount(block.places[learnt], minlength=len(block.words)), learnt])
                 counts = np.bincount(back, times, len(keys)).astype(np.uint32)
@@ -211,13 +204,11 @@ def filter_levels(ngrams: DataFrame, segments: int) -> DataFrame:
     return map_arrow(ngrams.repartitionById(segments, F.col("segment")), look_up, "block long, segment int, levels binary")
 
 
-def log_chances(block: Block, counts: np.ndarray, back: np.ndarray, total: int, rest: float, frequent: np.ndarray, other: int) -> np.ndarray:
+def log_chances(block: Block, counts: np.ndarray, back: np.ndarray, total: int, rest: float) -> np.ndarray:
     """log10 of each token's probability after the one before it."""
     words, pairs = counts[back[: len(block.words)]], counts[back[len(block.words) :]]
     alone = np.where(words > 0, np.minimum(np.maximum(words - DISCOUNT, 0) / max(total, 1), 1.0), rest)
-    times = np.where(block.symbols(frequent) > 0, words, other) + 0.5
-    shares = (times / (total + 0.5 * (len(frequent) + 1)))[block.places]
-    return np.log10(alone)[block.places] + np.log10(np.minimum((pairs + PRIOR * shares) / (block.before(times) + PRIOR), 1.0) / shares)
+    return np.log10(np.minimum((pairs + PRIOR * alone[block.places]) / (block.before(words) + PRIOR), 1.0))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -227,7 +218,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learnt from contain), train_tokens, base_score (word frequencies with half
     an occurrence added to each) and score (the model), both as log10 of the
     text's probability. Null and empty texts hold just the end token. All words
-    are counted, however rare.
+    and pairs are counted, however rare.
     """
     spark = docs.sparkSession
     words = count_words(docs)
@@ -236,9 +227,6 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head_rows = words.where(scale >= least_level(histogram, HEAD_WORDS)).toArrow()
     head = spark.sparkContext.broadcast(dict(zip(head_rows["word"].to_pylist(), head_rows["n"].to_pylist(), strict=True)))
-    often = words.where(scale >= least_level(histogram, PAIR_WORDS)).toArrow()
-    frequent = np.array([xxhash.xxh3_64_intdigest(w) for w in {END, *often["word"].to_pylist()}], np.uint64)
-    other = total - sum(often["n"].to_pylist())
     below = math.log10(total + 0.5 * (distinct + 1))
     rest = min((DISCOUNT * distinct + 1) / (total + 1), 1.0)
 
@@ -270,14 +258,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 row = batch.slice(at, 1).to_pylist()[0]
                 block = Block(row)
                 counts = count_of(np.frombuffer(b"".join(row["levels"]), np.uint8))
-                logs = log_chances(block, counts, block.ngrams(frequent)[1], total, rest, frequent, other)
+                logs = log_chances(block, counts, block.ngrams()[1], total, rest)
                 sums = np.add.reduceat(logs, block.firsts)
                 yield pa.RecordBatch.from_pydict({"block": [row["block"]] * len(sums), "row": pa.array(range(len(sums)), pa.int32()), "score": sums})
 
     schema = "block long, words binary, places binary, docs array<struct<doc_id long, held_out boolean, n_tokens long, known long, base double, rare array<binary>>>"
     coded = stored(map_arrow(docs.select("doc_id", "text"), code, schema), "coded_texts")
     segments = max(1, math.ceil(total / SEGMENT_TOKENS))
-    levels = filter_levels(block_ngrams(coded, segments, frequent), segments).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"].alias("levels"))
+    levels = filter_levels(block_ngrams(coded, segments), segments).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"].alias("levels"))
     scores = map_arrow(coded.select("block", "words", "places", "docs.n_tokens").join(levels, "block"), score, "block long, row int, score double")
     each = lambda *fields: coded.select("block", F.posexplode(F.arrays_zip(*(F.col(f"docs.{f}").alias(f) for f in fields))).alias("row", "doc")).select("block", "row", "doc.*")
     rare = each("rare").select("block", "row", F.explode("rare").alias("word")).join(words, "word", "left")
