@@ -195,6 +195,15 @@ def test_model_scores_know_the_order_of_rare_words(spark):
     assert scores[learnt[0]] > scores[learnt[30]] + 1000
 
 
+def test_model_is_built_without_gathering_words(docs, monkeypatch):
+    gathered = []
+    for name in ("toArrow", "collect"):
+        fetch = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda df, fetch=fetch: gathered.append(fetch(df)) or gathered[-1])
+    assert language_model.score_texts(docs).count() == docs.count()
+    assert sum(map(len, gathered)) <= 10
+
+
 def test_token_files_round_trip(spark, docs, rows, empty):
     path, folder = tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token_test")
     token_files.write_tokens(docs, folder, path, end_id=0)

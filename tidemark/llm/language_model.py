@@ -7,7 +7,8 @@ and so the count. What a pair says is smoothed by the word's own share; words th
 the filter lacks share one probability.
 
 The filter grows with the documents. It is split into segments by n-gram hash. Each
-is built and probed in one task, so no machine has to hold the whole filter.
+is built and probed in one task, so no machine has to hold the whole filter. Such
+a task also counts its words exactly, for the plain score.
 """
 
 from __future__ import annotations
@@ -31,16 +32,15 @@ FOLDS, HELD_OUT = 5, 1
 #: Filter bits per entry at least, and probes per entry.
 ENTRY_BITS, PROBES = 16, 4
 #: There is one filter segment for so many tokens.
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 3_000_000
 #: Each step on the count scale is this much larger; there are at most LEVELS.
 STEP, LEVELS = 1.25, 128
 PRIOR, DISCOUNT = 200.0, 0.75
-#: Exact counts are broadcast for so many words at most; those of other words are joined.
-HEAD_WORDS = 200_000
-#: Words counted before a task passes them on, and bytes of text whose n-grams are looked up together.
-MAX_WORDS, BLOCK_BYTES = 500_000, 8_000_000
+#: Bytes of text whose n-grams are looked up together.
+BLOCK_BYTES = 8_000_000
+#: Bits of an n-gram's key: wrong matches are far rarer than the filter's own.
+KEY_BITS = 48
 END = b""
-END_KEY = np.uint64(xxhash.xxh3_64_intdigest(END))
 
 
 def tokens(texts: pa.Array) -> pa.ListArray:
@@ -126,86 +126,143 @@ def count_of(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, STEP ** (levels - 0.5), 0.0)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Counts of all tokens in the documents that are learnt from: word (binary) and n."""
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers, all first bytes before all second ones and so on."""
+    parts = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(parts.tobytes(), "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    if not n:
+        return np.zeros(0, kind)
+    parts = np.frombuffer(pa.decompress(packed[8:], n * width, "zstd"), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(parts.T).view(kind).ravel()
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    """Compress words; they hold no line feeds."""
+    return pack(np.frombuffer(b"\n".join([*words, b""]), np.uint8))
+
+
+def unpack_words(packed: bytes) -> list[bytes]:
+    return unpack(packed, np.uint8).tobytes().split(b"\n")[:-1]
+
+
+def code_texts(docs: DataFrame) -> DataFrame:
+    """Blocks of documents: their different words, and each token as a place among these."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 32
         for whole in batches:
             for batch in blocks(whole):
-                times = tokens(batch.column("text").filter(pa.array(~held_out(batch)))).flatten().value_counts()
-                for word, n in zip(times.field(0).cast(pa.binary()).to_pylist(), times.field(1).to_pylist(), strict=True):
-                    found[word] += n
-                if len(found) > MAX_WORDS:
-                    yield pa.RecordBatch.from_pydict({"word": list(found), "n": list(found.values())})
-                    found.clear()
-        yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.int64())})
+                texts = tokens(batch.column("text"))
+                coded = texts.flatten().dictionary_encode()
+                words = pack_words(coded.dictionary.cast(pa.binary()).to_pylist())
+                columns = [batch.column("doc_id"), pa.array(held_out(batch)), texts.value_lengths().cast(pa.int64())]
+                rows = pa.StructArray.from_arrays(columns, ["doc_id", "held_out", "n_tokens"])
+                yield pa.RecordBatch.from_pydict(
+                    {"block": [name], "words": [words], "places": [pack(coded.indices.to_numpy())], "docs": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)}
+                )
+                name += 1
 
-    counted = map_arrow(docs.select("doc_id", "text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(counted, "word_counts")
+    schema = "block long, words binary, places binary, docs array<struct<doc_id long, held_out boolean, n_tokens long>>"
+    return stored(map_arrow(docs.select("doc_id", "text"), code, schema), "coded_texts")
 
 
 class Block:
-    """The tokens of some documents, as places in the keys of their different words."""
+    """One row of the coded texts."""
 
-    def __init__(self, row: dict):
-        self.lengths = np.array(row["n_tokens"], np.int64)
+    def __init__(self, batch: pa.RecordBatch, at: int):
+        self.name = batch.column("block")[at].as_py()
+        self.doc_ids, self.held_out, lengths = batch.column("docs")[at].values.flatten()
+        self.lengths = lengths.to_numpy()
         self.firsts = np.cumsum(self.lengths) - self.lengths
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.places = np.frombuffer(pa.decompress(row["places"], 4 * int(self.lengths.sum()), "zstd"), np.uint32)
+        self.words = unpack_words(batch.column("words")[at].as_py())
+        self.places = unpack(batch.column("places")[at].as_py(), np.int32)
+        self.keys = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)
+        #: The words in the order of their keys, as the filter segments take them.
+        self.order = np.argsort(self.keys, kind="stable")
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """For each token, the value of the word before it; the first of a text follows an end token."""
         found = np.roll(values[self.places], 1)
-        found[self.firsts] = values[self.words == END_KEY][0]
+        found[self.firsts] = values[self.words.index(END)]
         return found
 
     def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted keys of all words and pairs; where in them each word, then each token's pair is."""
-        pairs = mix(self.before(mix(self.words)) + self.words[self.places])
-        return np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
+        pairs = mix(self.before(mix(self.keys)) + self.keys[self.places])
+        return np.unique(np.concatenate([self.keys, pairs]) >> np.uint64(64 - KEY_BITS), return_inverse=True)
 
 
 def block_ngrams(coded: DataFrame, segments: int) -> DataFrame:
-    """Each block's n-grams and how often they occur in documents that are learnt from, by filter segment."""
-    bounds = np.array([(i << 64) // segments for i in range(1, segments)], np.uint64)
+    """Each block's n-grams and words by filter segment, with their counts in documents that are learnt from."""
+    bounds = np.array([(i << KEY_BITS) // segments for i in range(1, segments)], np.uint64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                block = Block(row)
+                block = Block(batch, at)
                 keys, back = block.ngrams()
-                learnt = np.repeat(~np.array(row["held_out"], bool), block.lengths)
-                times = np.concatenate([np.bincount(block.places[learnt], minlength=len(block.words)), learnt])
-                counts = np.bincount(back, times, len(keys)).astype(np.uint32)
+                learnt = np.repeat(~block.held_out.to_numpy(zero_copy_only=False), block.lengths)
+                times = np.bincount(block.places[learnt], minlength=len(block.words))
+                counts = np.bincount(back, np.concatenate([times, learnt]), len(keys)).astype(np.uint32)
                 cuts = np.searchsorted(keys, bounds)
-                parts = [[x.tobytes() for x in np.split(column, cuts)] for column in (keys, counts)]
-                yield pa.RecordBatch.from_pydict({"segment": pa.array(range(segments), pa.int32()), "block": [row["block"]] * segments, "keys": parts[0], "counts": parts[1]})
+                word_cuts = np.searchsorted(block.keys[block.order] >> np.uint64(64 - KEY_BITS), bounds)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "segment": pa.array(range(segments), pa.int32()),
+                        "block": [block.name] * segments,
+                        "keys": [pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)],
+                        "counts": [pack(x) for x in np.split(counts, cuts)],
+                        "words": [pack_words([block.words[i] for i in x.tolist()]) for x in np.split(block.order, word_cuts)],
+                        "times": [pack(x) for x in np.split(times[block.order], word_cuts)],
+                    }
+                )
+
+    return map_arrow(coded, split, "segment int, block long, keys binary, counts binary, words binary, times binary")
 
-    return map_arrow(coded.select("block", "words", "places", "docs.n_tokens", "docs.held_out"), split, "segment int, block long, keys binary, counts binary")
 
+def look_up_ngrams(ngrams: DataFrame, segments: int) -> DataFrame:
+    """Build each filter segment and look up the n-grams of all blocks in it.
 
-def filter_levels(ngrams: DataFrame, segments: int) -> DataFrame:
-    """Build each filter segment and look up the n-grams of all blocks in it: block, segment and levels."""
+    Returns block, segment, levels, the exact counts of the words (times), and
+    in one row of each task the number of different words (distinct).
+    """
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("block", "segment", "keys", "counts")), strict=True)]
+        rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
         if not rows:
             return
-        names, numbers, keys, counts = zip(*rows)
-        ends = np.cumsum([len(k) // 8 for k in keys])[:-1]
-        keys, back = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-        counts = np.bincount(back, np.frombuffer(b"".join(counts), np.uint32), len(keys))
+        numbers, names, keys, counts, words, times = zip(*rows)
+        exact: Counter[bytes] = Counter()
+        for some, n in zip(words, times, strict=True):
+            for word, more in zip(unpack_words(some), unpack(n, np.int64).tolist(), strict=True):
+                if more:
+                    exact[word] += more
+        keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in keys]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        keys, back = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(back, np.concatenate([unpack(n, np.uint32) for n in counts]), len(keys))
         held = CountFilter.build(keys[counts > 0], level(counts[counts > 0]))
-        levels = [x.tobytes() for x in np.split(held.levels(keys)[back], ends)]
-        yield pa.RecordBatch.from_pydict({"block": list(names), "segment": pa.array(numbers, pa.int32()), "levels": levels})
+        yield pa.RecordBatch.from_pydict(
+            {
+                "block": list(names),
+                "segment": pa.array(numbers, pa.int32()),
+                "levels": [pack(x) for x in np.split(held.levels(keys)[back], ends)],
+                "times": [pack(np.array([exact.get(w, 0) for w in unpack_words(some)], np.int64)) for some in words],
+                "distinct": [len(exact)] + [0] * (len(rows) - 1),
+            }
+        )
 
-    return map_arrow(ngrams.repartitionById(segments, F.col("segment")), look_up, "block long, segment int, levels binary")
+    found = map_arrow(ngrams.repartitionById(segments, F.col("segment")), look_up, "block long, segment int, levels binary, times binary, distinct long")
+    return stored(found, "ngram_levels")
 
 
-def log_chances(block: Block, counts: np.ndarray, back: np.ndarray, total: int, rest: float) -> np.ndarray:
+def log_chances(block: Block, counts: np.ndarray, total: int, rest: float) -> np.ndarray:
     """log10 of each token's probability after the one before it."""
+    back = block.ngrams()[1]
     words, pairs = counts[back[: len(block.words)]], counts[back[len(block.words) :]]
     alone = np.where(words > 0, np.minimum(np.maximum(words - DISCOUNT, 0) / max(total, 1), 1.0), rest)
     return np.log10(np.minimum((pairs + PRIOR * alone[block.places]) / (block.before(words) + PRIOR), 1.0))
@@ -220,74 +277,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     text's probability. Null and empty texts hold just the end token. All words
     and pairs are counted, however rare.
     """
-    spark = docs.sparkSession
-    words = count_words(docs)
-    scale = F.least(F.floor(F.log("n") / F.lit(math.log(STEP)) + 1e-9) + 1, F.lit(LEVELS - 1)).cast("int")
-    histogram = {r["q"]: r["c"] for r in words.groupBy(scale.alias("q")).agg(F.count("*").alias("c")).collect()}  # LEVELS rows at most
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head_rows = words.where(scale >= least_level(histogram, HEAD_WORDS)).toArrow()
-    head = spark.sparkContext.broadcast(dict(zip(head_rows["word"].to_pylist(), head_rows["n"].to_pylist(), strict=True)))
+    coded = code_texts(docs)
+    tokens_of = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("n_tokens"))), F.lit(0))
+    total, everywhere = coded.select(F.inline("docs")).agg(tokens_of(~F.col("held_out")), tokens_of(F.lit(True))).first()
+    segments = max(1, math.ceil(everywhere / SEGMENT_TOKENS))
+    levels = look_up_ngrams(block_ngrams(coded, segments), segments)
+    distinct = levels.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
     below = math.log10(total + 0.5 * (distinct + 1))
     rest = min((DISCOUNT * distinct + 1) / (total + 1), 1.0)
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, exact = TaskContext.get().partitionId() << 32, head.value
-        for whole in batches:
-            for batch in blocks(whole):
-                texts = tokens(batch.column("text"))
-                lengths = texts.value_lengths().to_numpy().astype(np.int64)
-                firsts, coded = np.cumsum(lengths) - lengths, texts.flatten().dictionary_encode()
-                places, different = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
-                names = different.to_pylist()
-                times = np.fromiter((exact.get(w, -1) for w in names), float, len(names))
-                base = np.where(times < 0, 0, np.log10(np.abs(times) + 0.5)) - below
-                known = (times >= 0)[places]
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.add.reduceat(~known, firsts, dtype=np.int64))]), pa.int32()), different.take(pa.array(places[~known])))
-                columns = [batch.column("doc_id"), pa.array(held_out(batch)), pa.array(lengths), pa.array(np.add.reduceat(known, firsts, dtype=np.int64)), pa.array(np.add.reduceat(base[places], firsts)), rare]
-                rows = pa.StructArray.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "known", "base", "rare"])
-                keys = np.array([xxhash.xxh3_64_intdigest(w) for w in names], np.uint64)
-                packed = pa.compress(places.astype(np.uint32).tobytes(), "zstd", asbytes=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name]), pa.array([keys.tobytes()]), pa.array([packed]), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)], ["block", "words", "places", "docs"]
-                )
-                name += 1
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = batch.slice(at, 1).to_pylist()[0]
-                block = Block(row)
-                counts = count_of(np.frombuffer(b"".join(row["levels"]), np.uint8))
-                logs = log_chances(block, counts, block.ngrams()[1], total, rest)
-                sums = np.add.reduceat(logs, block.firsts)
-                yield pa.RecordBatch.from_pydict({"block": [row["block"]] * len(sums), "row": pa.array(range(len(sums)), pa.int32()), "score": sums})
-
-    schema = "block long, words binary, places binary, docs array<struct<doc_id long, held_out boolean, n_tokens long, known long, base double, rare array<binary>>>"
-    coded = stored(map_arrow(docs.select("doc_id", "text"), code, schema), "coded_texts")
-    segments = max(1, math.ceil(total / SEGMENT_TOKENS))
-    levels = filter_levels(block_ngrams(coded, segments), segments).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"].alias("levels"))
-    scores = map_arrow(coded.select("block", "words", "places", "docs.n_tokens").join(levels, "block"), score, "block long, row int, score double")
-    each = lambda *fields: coded.select("block", F.posexplode(F.arrays_zip(*(F.col(f"docs.{f}").alias(f) for f in fields))).alias("row", "doc")).select("block", "row", "doc.*")
-    rare = each("rare").select("block", "row", F.explode("rare").alias("word")).join(words, "word", "left")
-    found = rare.groupBy("block", "row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("added"))
-    return each("doc_id", "held_out", "n_tokens", "known", "base").join(scores, ["block", "row"]).join(found, ["block", "row"], "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("added", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
-
-
-def least_level(histogram: dict[int, int], room: int) -> int:
-    """The lowest level from which all words fit into ``room``."""
-    for at in range(LEVELS, 0, -1):
-        room -= histogram.get(at, 0)
-        if room < 0:
-            return at + 1
-    return 1
+                block, found = Block(batch, at), batch.column("found")[at].as_py()
+                counts = count_of(np.concatenate([unpack(x["levels"], np.uint8) for x in found]))
+                times = np.zeros(len(block.words), np.int64)
+                times[block.order] = np.concatenate([unpack(x["times"], np.int64) for x in found])
+                columns = [(times > 0).astype(np.int64)[block.places], (np.log10(times + 0.5) - below)[block.places], log_chances(block, counts, total, rest)]
+                sums = [pa.array(np.add.reduceat(c, block.firsts)) for c in columns]
+                yield pa.RecordBatch.from_arrays([block.doc_ids, block.held_out, pa.array(block.lengths), *sums], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    found = levels.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("segment", "levels", "times"))).alias("found"))
+    scored = map_arrow(coded.join(found, "block"), score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
