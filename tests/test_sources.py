@@ -2,6 +2,8 @@
 
 import csv
 import io
+import re
+import zipfile
 
 import pytest
 
@@ -171,18 +173,12 @@ def test_workbook_checks_are_consistent(spark):
     assert {(p, n) for p, n, _, _ in accepted} == {x for x in data_rows if x[0] not in rejected}
 
 
-def sqlite_split(text):
-    """Independent statement splitting with sqlite's completeness test."""
-    out, buf = [], ""
-    for ch in text:
-        buf += ch
-        if ch == ";" and sqlite3.complete_statement(buf):
-            out.append(buf)
-            buf = ""
-    out.append(buf)
-
-    def code(s):
-        lines = [ln.split("--")[0] if "'" not in ln else ln for ln in s.splitlines()]
-        return "".join(lines).strip().strip(";").strip()
-
-    return [s for s in out if code(s)]
+def test_phonetic_guides_are_no_part_of_a_text(spark):
+    """A shared text with a reading aid, as spreadsheet programs write it; made up for the test."""
+    sheet = write_workbook("sheet1", ["id", "val"], [(1, "PLACE")])
+    item = "<is><r><t>東</t></r><r><t>京</t></r><rPh sb='0' eb='2'><t>トウキョウ</t></rPh></is>"
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(sheet)) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub("<is><t[^>]*>PLACE</t></is>", item, old.read(name).decode()))
+    assert read_sheet(changed.getvalue(), "sheet1")[1][1] == ["1", "東京"]

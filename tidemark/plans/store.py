@@ -4,8 +4,9 @@ A table is a folder with one sub-folder per version and a commit log of
 one small JSON file per version. A version becomes visible only when its
 log file is written, after its data write succeeded, so readers never see a
 half-written version, and the previous version stays readable for a retry.
-A version is either one folder or a map from bucket number to folder; a
-bucketed commit rewrites only the buckets it touches and links the rest.
+A version is one folder, a folder added to those before, or a map from bucket
+number to folder; a bucketed commit rewrites only the buckets it touches and
+links the rest.
 The log is read and written through ``pyarrow.fs``, so local, HDFS and
 object-store paths work and a commit costs no Spark job.
 """
@@ -107,6 +108,21 @@ class VersionedTable:
         self.register(path, note, batch, stream)
         return path
 
+    def append(self, df: DataFrame, note: str = "append", batch: int | None = None, stream: str | None = None) -> None:
+        """Add the rows of ``df`` in a new version; the data so far is linked, not copied."""
+        path = os.path.join(self.root, "versions", uuid.uuid4().hex)
+        df.write.parquet(path)
+        self._append({"added": path}, note, batch, stream)
+
+    def _paths(self, version: int) -> list[str]:
+        """The folders of a version, with those that it was appended to."""
+        found = []
+        for e in reversed([e for e in self._entries if e["version"] <= version]):
+            found += e.get("paths") or [e.get("added") or e["path"]]
+            if "added" not in e:
+                break
+        return found[::-1]
+
     def commit_buckets(
         self,
         df: DataFrame,
@@ -183,12 +199,14 @@ class VersionedTable:
         entry = self._entry(version)
         if "buckets" in entry:
             return self.read_buckets(None, entry["version"])
-        return self.spark.read.parquet(entry["path"])
+        return self.spark.read.parquet(*self._paths(entry["version"]))
 
     def restore(self, version: int, note: str | None = None) -> int:
         """Make an earlier version current again by committing its data as
         the next version. Nothing is copied, and the versions after it stay
         readable, so a restore can itself be undone."""
         entry = self._entry(version)
-        layout = {k: entry[k] for k in ("path", "buckets", "schema", "bucket_count") if k in entry}
+        layout = {k: entry[k] for k in ("path", "paths", "buckets", "schema", "bucket_count") if k in entry}
+        if "added" in entry:
+            layout = {"paths": self._paths(version)}
         return self._append(layout, note or f"restore of version {version}", None)

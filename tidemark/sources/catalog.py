@@ -82,6 +82,11 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_SCHEMA.names, r)) for r in rows], _ARROW_SCHEMA)
 
 
+def as_text(files: DataFrame) -> DataFrame:
+    """Files read as bytes, with ``content`` as UTF-8 text; bytes that aren't UTF-8 become U+FFFD."""
+    return files.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
 def parse_catalog_files(files: DataFrame) -> DataFrame:
     """Parse ``(path, content)`` rows into records, one task per group of
     files, with a ``reason`` for quarantined records."""

@@ -52,13 +52,11 @@ def number_text(raw: str) -> str:
 
 
 def _text_of(node) -> str:
-    """Text of a string item: a plain <t> or the runs of rich text. ``_xHHHH_`` stands for one character."""
+    """Text of a string item: a plain <t> or those of its rich text runs, without phonetic guides. ``_xHHHH_`` stands for one character."""
     if node is None:
         return ""
-    parts = []
-    for t in node.iter(f"{_N}t"):
-        parts.append(t.text or "")
-    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(parts))
+    texts = [*node.findall(f"{_N}t"), *node.findall(f"{_N}r/{_N}t")]
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in texts))
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> dict[str, str]:

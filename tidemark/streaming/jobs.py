@@ -6,26 +6,32 @@ from __future__ import annotations
 
 import hashlib
 import os
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import is_open, minus_one_second
-from tidemark.operators.keyed import apply_requests, rejected_requests
+from tidemark.operators import keyed_events as E
+from tidemark.operators.keyed import rejected_requests
 from tidemark.operators.scd2 import HISTORY_COLUMNS, scd2_apply, scd2_open
 from tidemark.plans.store import BUCKET, VersionedTable, path_exists
-from tidemark.session import history_buckets
+from tidemark.session import history_buckets, new_run_dir
 from tidemark.sources import catalog as C
 from tidemark.sources import xlsx as X
+from tidemark.sources.folders import folder_file_stream
 
 CHANGE_SCHEMA = "change_id bigint, name string, price int, ts timestamp_ntz, received_at timestamp_ntz, batch_no int"
 REQUEST_SCHEMA = "request_id bigint, op string, id bigint, val string, requested_at timestamp_ntz"
-WORKBOOK_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
-CATALOG_SCHEMA = "path string, content string"
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 def _source(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # Files older than the newest one by more than maxFileAge would be passed over.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d").parquet(folder)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, sink: str | None = None) -> None:
@@ -67,8 +73,7 @@ def dedup_change_stream(spark: SparkSession, source: str, sink: str, checkpoint:
         fresh.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(os.path.join(sink, f"_stream={name}"))
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, append)
-    columns = [c.split()[0] for c in CHANGE_SCHEMA.split(", ")]
-    return spark.read.schema(stored_schema).parquet(sink).select(*columns)
+    return spark.read.schema(stored_schema).parquet(sink).select(*_names(CHANGE_SCHEMA))
 
 
 def history_bucket(buckets: int) -> Column:
@@ -189,74 +194,119 @@ def current_price_stream(
     return table.read().select(*CURRENT_COLUMNS)
 
 
-def key_request_stream(
-    spark: SparkSession, start: DataFrame, source: str, root: str, checkpoint: str, files_per_batch: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Keep the keyed table current while requests stream in, in order.
+class KeyedFeed(NamedTuple):
+    """The keyed table and its side tables after a stream has run."""
 
-    Each batch applies its requests to the table left by the previous one;
-    invalid requests go to ``rejected/batch=<id>``. Returns the table and
-    the rejected requests."""
-    table = VersionedTable(spark, os.path.join(root, "keyed"))
-    rejected_root = os.path.join(root, "rejected")
-    if not table.exists():
-        table.commit(start.select("id", "val"), "starting table", batch=-1)
+    table: DataFrame
+    imported: DataFrame
+    rejected_requests: DataFrame
+    rejected_workbooks: DataFrame
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.holds_batch(checkpoint, batch_id):
-            return
-        rejected_requests(batch).write.mode("overwrite").parquet(os.path.join(rejected_root, f"batch={_stream_key(checkpoint)}-{batch_id}"))
-        table.commit(apply_requests(table.read(), batch), f"batch {batch_id}", batch=batch_id, stream=checkpoint)
-
-    _run(_source(spark, source, REQUEST_SCHEMA, files_per_batch), checkpoint, apply)
-    rejected = (
-        spark.read.parquet(rejected_root).drop("batch")
-        if _exists(spark, rejected_root)
-        else spark.createDataFrame([], "request_id bigint, op string, id bigint, val string, reason string")
-    )
-    return table.read(), rejected
 
+IMPORTED_SCHEMA = "path string, row_num int, id int, val string"
+REJECTED_REQUEST_SCHEMA = "request_id bigint, op string, id bigint, val string, reason string"
+REJECTED_WORKBOOK_SCHEMA = "path string, reason string"
 
-def _batch_folders(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    if _exists(spark, root):
-        return spark.read.parquet(root).drop("batch")
-    return spark.createDataFrame([], schema)
 
+def _side_rows(table: VersionedTable, schema: str) -> DataFrame:
+    return table.read() if table.exists() else table.spark.createDataFrame([], schema)
 
-def workbook_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Import workbooks as they land: each file is checked and its rows
-    appended whole, or the file is recorded as rejected. Returns the
-    accepted rows and the rejected files."""
-    accepted_root, rejected_root = os.path.join(root, "accepted"), os.path.join(root, "rejected")
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        checked = X.check_workbooks(batch)
-        checked.write.mode("overwrite").parquet(os.path.join(root, "checked", f"batch={batch_id}"))
-        done = spark.read.parquet(os.path.join(root, "checked", f"batch={batch_id}"))
-        X.accepted_rows(done).write.mode("overwrite").parquet(os.path.join(accepted_root, f"batch={batch_id}"))
-        X.rejected_workbooks(done).write.mode("overwrite").parquet(os.path.join(rejected_root, f"batch={batch_id}"))
-
-    _run(_source(spark, source, WORKBOOK_SCHEMA, files_per_batch), checkpoint, load)
-    return (
-        _batch_folders(spark, accepted_root, "path string, row_num int, id int, val string"),
-        _batch_folders(spark, rejected_root, "path string, reason string"),
+def _append_new(table: VersionedTable, df: DataFrame, key: list[str], batch_id: int, stream: str) -> None:
+    """Append the rows whose key the side table lacks, unless this batch did so before a stop."""
+    if not table.holds_batch(stream, batch_id):
+        if table.exists():
+            df = df.join(table.read().select(*key), key, "left_anti").select(*df.columns)
+        table.append(df, f"batch {batch_id}", batch_id, stream)
+
+
+def event_bucket(buckets: int) -> Column:
+    """Bucket of an event: by id; events without one are spread by what names them."""
+    own = F.xxhash64("request_id", "path", "row_num", "val")
+    return F.pmod(F.when(F.col("id").isNull(), own).otherwise(F.xxhash64("id")), F.lit(buckets)).cast("int")
+
+
+def keyed_table_stream(
+    spark: SparkSession,
+    start: DataFrame | None,
+    root: str,
+    checkpoint: str,
+    requests: str | None = None,
+    workbooks: str | None = None,
+    files_per_batch: int = 1,
+) -> KeyedFeed:
+    """Keep the keyed table current from its feeds: a folder of requests, one of ``.xlsx`` workbooks, or both.
+
+    One query reads both, so one checkpoint holds the progress of both. Each input
+    takes its place in time however late it is read: a request that of
+    ``requested_at``, a workbook that of its modification time. The table is
+    stored as its events in buckets by id (``tidemark.historyBuckets``), and a
+    batch reads and rewrites only the buckets that it has events for. Merging an
+    event again changes nothing, so neither a replayed batch nor a stream with a
+    new checkpoint adds anything twice. Accepted workbook rows, rejected workbooks
+    and invalid requests are listed in side tables.
+    """
+    events, imported, bad_requests, bad_workbooks = (
+        VersionedTable(spark, os.path.join(root, name)) for name in ("keyed", "imported", "rejected_requests", "rejected_workbooks")
+    )
+    count = events.bucket_count() or history_buckets(spark)
+    bucket = event_bucket(count)
+    if not events.exists():
+        rows = start if start is not None else spark.createDataFrame([], "id int, val string")
+        first = E.settle_events(E.start_events(rows)).withColumn(BUCKET, bucket)
+        events.commit_buckets(first.hint("rebalance", BUCKET), [], "starting table", batch=-1, bucket_count=count)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if events.holds_batch(checkpoint, batch_id):
+            return
+        asked = batch.where("content is null").select(*_names(REQUEST_SCHEMA))
+        fresh = E.request_events(asked)
+        if requests:
+            _append_new(bad_requests, rejected_requests(asked), ["request_id"], batch_id, checkpoint)
+        work = new_run_dir(spark, "keyed_table_stream")
+        files = batch.where("content is not null").select("path", "modification_time", "content")
+        if workbooks and not files.isEmpty():
+            X.check_workbooks(files).write.parquet(os.path.join(work, "checked"))
+            checked = spark.read.parquet(os.path.join(work, "checked"))
+            accepted = X.accepted_rows(checked)
+            _append_new(bad_workbooks, X.rejected_workbooks(checked), ["path"], batch_id, checkpoint)
+            _append_new(imported, accepted, ["path", "row_num"], batch_id, checkpoint)
+            fresh = fresh.unionByName(E.import_events(accepted.join(files.select("path", "modification_time"), "path")))
+        buckets = [r[0] for r in fresh.select(bucket.alias("b")).distinct().collect()]
+        known = events.read_buckets(buckets)
+        E.merge_events(known, fresh).write.parquet(os.path.join(work, "merged"))
+        merged = E.settle_events(spark.read.parquet(os.path.join(work, "merged"))).withColumn(BUCKET, bucket)
+        events.commit_buckets(merged.hint("rebalance", BUCKET), buckets, f"batch {batch_id}", batch=batch_id, bucket_count=count, stream=checkpoint)
+
+    feeds = []
+    none = lambda schema: {n: F.lit(None).cast(t) for n, t in (c.split() for c in schema.split(", "))}
+    file_columns = none("path string, modification_time timestamp_ntz, length bigint, content binary")
+    if requests:
+        feeds.append(_source(spark, requests, REQUEST_SCHEMA, files_per_batch).select(*_names(REQUEST_SCHEMA)).withColumns(file_columns))
+    if workbooks:
+        feeds.append(folder_file_stream(spark, workbooks, "*.xlsx", files_per_batch).withColumns(none(REQUEST_SCHEMA)))
+    _run(feeds[0] if len(feeds) == 1 else feeds[0].unionByName(feeds[1]), checkpoint, apply)
+    return KeyedFeed(
+        E.present_rows(events.read()),
+        _side_rows(imported, IMPORTED_SCHEMA),
+        _side_rows(bad_requests, REJECTED_REQUEST_SCHEMA),
+        _side_rows(bad_workbooks, REJECTED_WORKBOOK_SCHEMA),
     )
 
 
 def catalog_stream(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Load product-list files as they land: loaded records to the product
-    table, the rest to the quarantine table. Returns both."""
-    products_root, quarantine_root = os.path.join(root, "products"), os.path.join(root, "quarantine")
+    """Load the product-list ``.csv`` files of a folder as they land: loaded records
+    to the product table, the rest to the quarantine table. Returns both.
+    A file that another checkpoint has loaded already adds nothing."""
+    products, quarantine = (VersionedTable(spark, os.path.join(root, name)) for name in ("products", "quarantine"))
+    loaded_schema, rejected_schema = C.PARSED_SCHEMA.replace(", reason string", ""), "path string, line_no int, reason string"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed_path = os.path.join(root, "parsed", f"batch={batch_id}")
-        C.parse_catalog_files(batch).write.mode("overwrite").parquet(parsed_path)
-        parsed = spark.read.parquet(parsed_path)
-        C.loaded_records(parsed).write.mode("overwrite").parquet(os.path.join(products_root, f"batch={batch_id}"))
-        C.rejected_records(parsed).write.mode("overwrite").parquet(os.path.join(quarantine_root, f"batch={batch_id}"))
-
-    _run(_source(spark, source, CATALOG_SCHEMA, files_per_batch), checkpoint, load)
-    return (
-        _batch_folders(spark, products_root, C.PARSED_SCHEMA.replace(", reason string", "")),
-        _batch_folders(spark, quarantine_root, "path string, line_no int, reason string"),
-    )
+        work = os.path.join(new_run_dir(spark, "catalog_stream"), "parsed")
+        C.parse_catalog_files(C.as_text(batch)).write.parquet(work)
+        parsed = spark.read.parquet(work)
+        _append_new(products, C.loaded_records(parsed), ["path", "line_no"], batch_id, checkpoint)
+        _append_new(quarantine, C.rejected_records(parsed), ["path", "line_no"], batch_id, checkpoint)
+
+    _run(folder_file_stream(spark, source, "*.csv", files_per_batch), checkpoint, load)
+    return _side_rows(products, loaded_schema), _side_rows(quarantine, rejected_schema)
