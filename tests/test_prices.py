@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 from tidemark.operators import history_checks as checks
 from tidemark.operators.intervals import point_in_interval_join
-from tidemark.operators.scd2 import scd2_apply, scd2_as_of, scd2_build, scd2_current, scd2_latest_answer
+from tidemark.operators.scd2 import HISTORY_COLUMNS, scd2_apply, scd2_as_of, scd2_build, scd2_current, scd2_latest_answer
 from tidemark.plans import prices as P
 from tidemark.plans import prices_sql as S
 from tidemark.plans.store import VersionedTable
@@ -195,7 +195,7 @@ def test_replay_equals_batch_by_batch_model(spark):
     stored = duck_rows("select name, price, start_dt, end_dt from price_history", d)
     log = duck_rows("select distinct change_id, name, price, ts, batch_no from price_changes", d)
     table = [[None, n, p, s, e] for n, p, s, e in stored]
-    late = set()
+    late, states = set(), {-1: [tuple(v) for v in table]}
     for b in sorted({r[4] for r in log}):
         batch = sorted((r for r in log if r[4] == b), key=lambda r: (r[3], r[0]))
         bounds = {}
@@ -210,9 +210,16 @@ def test_replay_equals_batch_by_batch_model(spark):
                 if name is not None and v[1] == name and v[4] == OPEN:
                     v[4] = ts
             table.append([cid, name, price, ts + dt.timedelta(seconds=1), OPEN])
+        states[b] = [tuple(v) for v in table]
     replayed, late_df = P.replayed_history(P.stored_history(spark, d), P.change_log(spark, d))
-    assert_same_bag(spark_rows(replayed), [tuple(v) for v in table])
+    assert_same_bag(spark_rows(replayed.select(*HISTORY_COLUMNS)), [tuple(v) for v in table])
     assert {r["change_id"] for r in late_df.collect()} == late
+    # The state after every batch can be read, and all of them share their data.
+    versions = P.replay_batches(P.stored_history(spark, d), P.change_log(spark, d), new_run_dir(spark, "replay_test"))
+    assert len({versions.path_of(v) for v in versions.versions()}) == 1
+    assert [versions.batch_of(v) for v in versions.versions()] == sorted(states)
+    for version in versions.versions()[::12]:
+        assert_same_bag(spark_rows(P.history_after_batch(versions, version)), states[versions.batch_of(version)])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.ordering import with_running_sums
+
 LEVEL_ZERO_US = 1_000_000
 ORIGIN = "1900-01-01 00:00:00"
 
@@ -61,3 +63,55 @@ def point_in_interval_join(
         (F.col(start) <= F.col(at)) & (F.col(at) <= F.col(end))
     )
     return matched.drop("_lvl", "_bkt")
+
+
+def intervals_at(points: DataFrame, intervals: DataFrame, at: str, start: str, end: str) -> DataFrame:
+    """Pairs of a point and an interval that holds it, whatever their keys.
+
+    The join is the one above with a single key: points still meet only
+    intervals of nearby buckets, never all of them.
+    """
+    everything = F.lit(0).alias("_all")
+    pairs = point_in_interval_join(points.select("*", everything), intervals.select("*", everything), "_all", at, start, end)
+    return pairs.drop("_all")
+
+
+def summary_at(points: DataFrame, intervals: DataFrame, at: str, start: str, end: str, value: str) -> DataFrame:
+    """For each distinct instant, the intervals that hold it, summed up: ``at,
+    version_count, value_sum, value_min, value_max``. Pairs are never formed.
+
+    Time is halved again and again. At the largest piece that an interval's bounds
+    still share, its start lies in the left half and its end in the right one. An
+    instant in the left half is inside once the start has passed, one in the
+    right half until the end has. So each interval counts in two pieces, each
+    instant looks at one piece per level, and running totals over a piece in
+    time order (backwards in right halves) give the answer. Pieces with very
+    many rows are cut into slices like any hot key.
+    """
+    origin = F.lit(ORIGIN).cast("timestamp_ntz")
+    micros = lambda c: F.timestamp_diff("MICROSECOND", origin, F.col(c))
+    iv = intervals.where(F.col(start) <= F.col(end)).select(micros(start).alias("s"), micros(end).alias("e"), F.col(value).alias("v"))
+    level = F.length(F.bin(F.col("s").bitwiseXOR(F.col("e")))) - 1
+    iv = iv.withColumn("lvl", F.when(F.col("s") == F.col("e"), 0).otherwise(level))
+    ends = F.when(F.col("s") == F.col("e"), F.array("s")).otherwise(F.array("s", "e"))
+    marks = iv.select("lvl", F.explode(ends).alias("x"), "v", F.lit(0).alias("asks"))
+    instants = points.where(F.col(at).isNotNull()).select(F.col(at).alias("at")).distinct()
+    levels = F.broadcast(iv.select("lvl").distinct())  # at most one per bit of a long
+    asked = instants.select(micros("at").alias("x"), F.lit(0).alias("one")).join(levels.withColumn("one", F.lit(0)), "one").drop("one")
+    rows = marks.unionByName(asked.withColumns({"v": F.lit(None).cast(intervals.schema[value].dataType), "asks": F.lit(1)}))
+    rows = rows.withColumn("piece", F.expr("shiftright(x, lvl)"))
+    # Right halves, which have odd numbers, run backwards.
+    rows = rows.withColumn("t", F.timestamp_add("MICROSECOND", F.when(F.col("piece") % 2 == 0, F.col("x")).otherwise(-F.col("x")), origin))
+    known = F.col("v").isNotNull()
+    sums = {"n": F.col("asks") == 0, "known": known, "total": F.coalesce("v", F.lit(0))}
+    rows = with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], sums)
+    rows = with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], {"high": F.col("v"), "low": -F.col("v").cast("long")}, how="max")
+    found = rows.where("asks = 1").groupBy("x").agg(*[F.sum(c).alias(c) for c in ("n", "known", "total")], F.max("high").alias("high"), F.max("low").alias("low"))
+    kind = intervals.schema[value].dataType
+    return instants.withColumn("x", micros("at")).join(found, "x", "left").select(
+        "at",
+        F.coalesce("n", F.lit(0)).alias("version_count"),
+        F.when(F.col("known") > 0, F.col("total")).alias("value_sum"),
+        (-F.col("low")).cast(kind).alias("value_min"),
+        F.col("high").alias("value_max"),
+    )

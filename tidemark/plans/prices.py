@@ -25,17 +25,17 @@ from tidemark.functions.timestamps import (
     ts_to_text,
 )
 from tidemark.operators import history_checks as checks
+from tidemark.operators.batch_versions import after_batch, apply_by_batch
 from tidemark.operators.intervals import point_in_interval_join
+from tidemark.operators.log_answers import as_of_from_log, current_from_log
 from tidemark.operators.scd2 import (
     HISTORY_COLUMNS,
     daily_instants_valid,
     distinct_changes,
     price_at,
     scd2_apply,
-    scd2_as_of,
     scd2_build,
     scd2_close,
-    scd2_current,
     scd2_during,
     scd2_history,
     scd2_latest_answer,
@@ -84,11 +84,11 @@ def price_history_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_as_of(maintained_history(spark, data_dir), AS_OF)
+    return as_of_from_log(stored_history(spark, data_dir), change_log(spark, data_dir), AS_OF)
 
 
 def prices_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scd2_current(maintained_history(spark, data_dir))
+    return current_from_log(stored_history(spark, data_dir), change_log(spark, data_dir))
 
 
 def prices_during_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +189,8 @@ def price_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The history left by applying the change log one batch at a time, and
-    the late changes set aside.
+    """The history left by applying the change log one batch at a time, with
+    the batches that opened and closed each version, and the late changes.
 
     A change is late when it is older than the newest open version of its
     name before its batch. That bound only grows, and equals the latest
@@ -207,19 +207,33 @@ def replayed_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     applied = bounded.where(~is_late).select(*cols).unionByName(
         distinct_changes(changes.where(F.col("name").isNull())).select(*cols)
     )
-    replayed = scd2_apply(history, applied, order=["ts", "batch_no", "change_id"]).select(*HISTORY_COLUMNS)
-    return replayed, late
+    return apply_by_batch(history, applied), late
+
+
+def replay_batches(history: DataFrame, changes: DataFrame, run: str) -> VersionedTable:
+    """Replay all batches and commit a table version after each of them.
+
+    The data is written once; ``history_after_batch`` reads the state after any
+    batch from it. Late changes go to a side table."""
+    replayed, late = replayed_history(history, changes)
+    late.select("change_id", "name", "ts", "batch_no", "bound_ts").write.parquet(os.path.join(run, "late_changes"))
+    table = VersionedTable(history.sparkSession, os.path.join(run, "history"))
+    batches = sorted(r[0] for r in changes.select("batch_no").distinct().collect())  # one per load
+    path = table.commit(replayed, "stored history", batch=-1)
+    for batch in batches:
+        table.register(path, f"batch {batch} applied", batch=batch)
+    return table
+
+
+def history_after_batch(table: VersionedTable, version: int | None = None) -> DataFrame:
+    """The history in a version that ``replay_batches`` committed, the latest by default."""
+    return after_batch(table.read(version), table.batch_of(version))
 
 
 def price_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the batches onto the stored history; late changes are written
-    to a side table with their change_id and batch_no."""
-    replayed, late = replayed_history(stored_history(spark, data_dir), change_log(spark, data_dir))
+    """Replay the batches onto the stored history, with a commit after each."""
     run = new_run_dir(spark, "price_batch_replay")
-    late.select("change_id", "name", "ts", "batch_no", "bound_ts").write.parquet(os.path.join(run, "late_changes"))
-    table = VersionedTable(spark, os.path.join(run, "history"))
-    table.commit(replayed, "batches replayed")
-    return table.read()
+    return history_after_batch(replay_batches(stored_history(spark, data_dir), change_log(spark, data_dir), run))
 
 
 def replay_vs_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +265,7 @@ def history_as_known(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTE
 def prices_as_of_known(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTER_BATCH) -> DataFrame:
     """Prices valid at ``AS_OF`` as they were known right after ``batch``:
     what a report run then showed, before later and late changes arrived."""
-    return scd2_as_of(history_as_known(spark, data_dir, batch), AS_OF)
+    return as_of_from_log(stored_history(spark, data_dir), change_log(spark, data_dir).where(F.col("batch_no") <= batch), AS_OF)
 
 
 def history_version_restore(spark: SparkSession, data_dir: str, batch: int = KNOWN_AFTER_BATCH) -> DataFrame:

@@ -186,6 +186,10 @@ class VersionedTable:
         """Whether this batch of the stream, or a later one, is committed already."""
         return any(e.get("stream") == stream and e["batch"] >= batch for e in self._entries)
 
+    def batch_of(self, version: int | None = None) -> int | None:
+        """The batch that a version, the latest by default, was committed for."""
+        return self._entry(version)["batch"]
+
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
         return [e["version"] for e in self._entries]

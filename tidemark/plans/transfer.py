@@ -8,8 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.prices import maintained_history
-from tidemark.operators.scd2 import scd2_current
+from tidemark.plans.prices import prices_current
 from tidemark.plans.store import VersionedTable
 from tidemark.session import new_run_dir, read_table
 from tidemark.sources import xlsx as X
@@ -67,8 +66,7 @@ def keyed_export_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_prices_export_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = os.path.join(new_run_dir(spark, "current_prices_export_xlsx"), "workbooks")
-    current = scd2_current(maintained_history(spark, data_dir))
-    return export_and_read_back(current, folder, [("name", "string"), ("price", "int")])
+    return export_and_read_back(prices_current(spark, data_dir), folder, [("name", "string"), ("price", "int")])
 
 
 def keyed_workbook_transfer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import new_run_dir
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,3 +37,21 @@ def folder_file_stream(spark: SparkSession, folder: str, pattern: str, files_per
     # Files older than the newest one by more than maxFileAge would be passed over.
     reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
     return _rows(spark, reader.load(folder), folder)
+
+
+def number_files(files: DataFrame, order: list[str], column: str) -> DataFrame:
+    """Add each file's place in ``order``, from 1. ``path`` tells the files apart.
+
+    Only the order columns are sorted, in ranges; the contents meet their numbers by path.
+    """
+    spark = files.sparkSession
+    ids = new_run_dir(spark, "file_order")
+    files.select(*order).orderBy(*order).select("path", F.monotonically_increasing_id().alias("id")).write.parquet(ids)
+    placed = spark.read.parquet(ids).select("path", F.shiftright("id", 33).alias("range"), F.col("id").bitwiseAND(2**33 - 1).alias("at"))
+    starts, before = [], 0
+    for r in placed.groupBy("range").count().orderBy("range").collect():  # one row per range
+        starts.append((r["range"], before))
+        before += r["count"]
+    offsets = spark.createDataFrame(starts, "range long, before long")
+    numbers = placed.join(F.broadcast(offsets), "range").select("path", (F.col("before") + F.col("at") + 1).cast("int").alias(column))
+    return files.join(numbers, "path").select(*files.columns, column)
