@@ -24,6 +24,8 @@ MANTISSA = 10
 #: Estimates this far below the wanted similarity, over four standard errors, aren't compared in full.
 MARGIN = 0.105
 MAX_WORDS = 500_000
+#: Documents and shingles that a block of a band's members has on average.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 500_000
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = "doc_id long, n_shingles long, low long, high long, registers array<short>, bands array<long>"
 
@@ -113,6 +115,55 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     return map_arrow(pairs.join(texts("a", "one"), "a").join(texts("b", "other"), "b"), compare, "a long, b long").distinct()
 
 
+def _equal_share(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal registers of each row of ``a`` with each row of ``b``."""
+    parts = [(a[k : k + 8, None] == b).sum(2) for k in range(0, len(a), 8)]
+    return np.concatenate(parts) / REGISTERS if parts else np.zeros((0, len(b)))
+
+
+def links_between_parts(members: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within each band between members of different parts: columns a and b.
+
+    ``members`` has band, at (the band's number), first, n_shingles, registers and
+    label (the part). A band's members are dealt to blocks of a bounded size,
+    and each pair of blocks meets in a task of its own with its texts. So
+    no rows are made for pairs that turn out not to be linked. A pair that shares
+    several bands is compared in the first of them.
+    """
+    sizes = members.groupBy("band").agg(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size"))
+    blocks = F.ceil("size").cast("int")
+    dealt = members.join(sizes, "band").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("first"), blocks).cast("int")})
+    meetings = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j")))
+    texts = docs.select(F.col("doc_id").alias("first"), "text")
+    cells = dealt.select("band", "at", "first", "n_shingles", "registers", "label", "block", F.inline(meetings)).join(texts, "first")
+
+    def link(cell: pa.Table) -> pa.Table:
+        number = {c: cell[c].to_numpy() for c in ("at", "first", "n_shingles", "label", "block", "i", "j")}
+        registers = np.stack(cell["registers"].to_numpy())
+        left, right = (np.flatnonzero(number["block"] == number[side][0]) for side in ("i", "j"))
+        estimate = (_equal_share(registers[left], registers[right]) - 2.0**-MANTISSA) / (1 - 2.0**-MANTISSA)
+        x, y = np.nonzero(estimate >= percent / 100 - MARGIN)
+        x, y = left[x], right[y]
+        n, first = number["n_shingles"], number["first"]
+        fits = (number["label"][x] != number["label"][y]) & (100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y]))
+        if number["i"][0] == number["j"][0]:
+            fits &= first[x] < first[y]
+        x, y = x[fits], y[fits]
+        bands = registers[:, :BANDED].reshape(len(registers), -1, BAND)
+        new = np.array([(bands[p] == bands[q]).all(1).argmax() == number["at"][0] for p, q in zip(x, y)], bool)
+        shingler, known, found = Shingler(width), {}, []
+        for p, q in zip(x[new].tolist(), y[new].tolist()):
+            for k in (p, q):
+                if k not in known:
+                    known[k] = shingler(cell["text"][k].as_py())
+            shared = len(np.intersect1d(known[p], known[q], assume_unique=True))
+            if 100 * shared >= percent * (len(known[p]) + len(known[q]) - shared):
+                found.append((min(first[p], first[q]), max(first[p], first[q])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return stored(cells.groupBy("band", "i", "j").applyInArrow(link, "a long, b long").distinct(), "links_between_parts")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of ``links`` (a, b): columns node and label."""
     both = stored(links.select("a", "b").union(links.select("b", "a")), "links")
@@ -142,7 +193,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     copies = filled.groupBy("low", "high").agg(F.min("doc_id").alias("first"))
     # From here on one document stands for all with the same set.
     firsts = stored(filled.join(copies, ["low", "high"]).where("doc_id = first").select("first", "n_shingles", "registers", "bands").dropDuplicates(["first"]), "firsts")
-    members = firsts.select("first", F.explode("bands").alias("band"))
+    members = firsts.select("first", F.posexplode("bands").alias("at", "band"))
     shared = stored(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band"), "bands")
 
     def compare(pairs: DataFrame) -> DataFrame:
@@ -159,12 +210,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = compare(shared.join(heads, "band").where("a < first").select("a", F.col("first").alias("b")))
     labels = components(links)
     # What these links left apart within a band is compared across the parts.
-    placed = stored(shared.join(labels.withColumnRenamed("node", "first"), "first", "left").select("band", "first", F.coalesce("label", "first").alias("label")), "placed")
+    placed = stored(shared.join(labels.withColumnRenamed("node", "first"), "first", "left").select("band", "at", "first", F.coalesce("label", "first").alias("label")), "placed")
     split = placed.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most").select("band")
-    rest = placed.join(split, "band")
-    other = rest.select("band", F.col("first").alias("b"), F.col("label").alias("other"))
-    across = rest.join(other, "band").where("label < other").select(F.least("first", "b").alias("a"), F.greatest("first", "b").alias("b"))
-    labels = components(links.union(compare(across)))
+    rest = placed.join(split, "band").join(firsts.select("first", "n_shingles", "registers"), "first")
+    labels = components(links.union(links_between_parts(rest, docs, width, percent)))
     found = filled.join(copies, ["low", "high"]).select("doc_id", "low", "high", "first").distinct()
     found = found.join(labels.withColumnRenamed("node", "first"), "first", "left").select("doc_id", "low", "high", F.coalesce("label", "first").alias("component_id"))
     out = sketches.select("doc_id", "n_shingles", "low", "high").join(found, ["doc_id", "low", "high"], "left")
