@@ -281,6 +281,27 @@ def test_near_duplicates_match_all_pairs(spark, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_parts_of_a_large_group_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 5)
+    rng, base = random.Random(4), invented_words(60, 77).split(" ")
+    made = []
+    for i in range(60):  # made-up copies with up to four changed words: some are linked, some just not
+        copy = list(base)
+        for _ in range(rng.randint(1, 4)):
+            copy[rng.randrange(len(copy))] = f"new{i % 20}"
+        made.append((i, " ".join(copy)))
+    sets = [{tuple(w[k : k + 4]) for k in range(len(w) - 3)} for w in (t.lower().split() for _, t in made)]
+    label = list(range(60))
+    for _ in made:
+        for a in range(60):
+            for b in range(60):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), width=4)
+    assert 1 < len(set(label)) < 60
+    assert bag(found, "doc_id", "component_id") == Counter(enumerate(label))
+
+
 def test_near_duplicates_take_odd_rows(docs, rows):
     found = near_duplicates.near_duplicates(docs)
     assert found.count() == len(rows) and found.where("doc_id in (1, 2) and component_id = 0 and not kept").count() == 2
