@@ -114,7 +114,6 @@ def test_packing_places_every_id_once(docs, rows, empty):
     path, size = tokenizer_file("word_bpe_49k.json"), 64
     pieces = packing.pack_documents(docs, path, end_id=1, size=size).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     whole = Counter()
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -208,7 +207,6 @@ def test_token_files_round_trip(spark, docs, rows, empty):
     path, folder = tokenizer_file("byte_bpe_50k.json"), new_run_dir(spark, "token_test")
     token_files.write_tokens(docs, folder, path, end_id=0)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     found = sorted(token_files.read_tokens(spark, folder).collect(), key=lambda r: r.start)
     ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode()))
     assert [r.doc_id for r in found] == [i for i, _ in ordered]

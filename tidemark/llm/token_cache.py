@@ -31,9 +31,13 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.markers = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def _marked(self, text: str | None) -> bool:
+        """Whether the text holds a marker such as an end sign, which has an id of its own and parts what stands around it."""
+        return bool(text) and any(m in text for m in self.markers)
+
     def _encode(self, words: Iterable[str]) -> dict[str, bytes]:
         words = list(words)
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -54,7 +58,9 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of one text; null counts as empty. Long texts are taken in parts."""
+        """The ids of one text; null counts as empty. Long texts are taken in parts, but whole if they hold a marker."""
+        if self._marked(text):
+            return self._encode([text])[text]
         pieces: Iterator[str] = (m[0] for m in _PIECES.finditer(text or ""))
         ids = []
         while part := list(islice(pieces, WORDS_AT_ONCE)):
@@ -63,7 +69,7 @@ class WordEncoder:
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; new words of short texts are encoded in one call."""
-        short = [_PIECES.findall(t or "") if len(t or "") < WORDS_AT_ONCE else None for t in texts]
+        short = [_PIECES.findall(t or "") if len(t or "") < WORDS_AT_ONCE and not self._marked(t) else None for t in texts]
         long = self._learn(set().union(*(p for p in short if p)))
         return [self.encode(t) if p is None else self._join(p, long) for t, p in zip(texts, short, strict=True)]
 
