@@ -70,6 +70,28 @@ def test_repeated_text_is_removed_byte_by_byte(docs, rows, empty):
     assert repeated_text.remove_repeats(empty, keep_text=True).count() == 0
 
 
+def test_repeated_text_keeps_columns_of_any_name(docs):
+    named = docs.withColumns({c: F.lit(c) for c in ("key", "spans", "row", "run", "n_bytes")})
+    got = repeated_text.remove_repeats(named, keep_text=True)
+    assert got.columns == ["doc_id", "quality", "score", "key", "spans", "row", "run", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    assert {tuple(r) for r in got.select("key", "spans", "row", "run").distinct().collect()} == {("key", "spans", "row", "run")}
+    columns = ["doc_id", "n_bytes", "kept_sha256"]
+    assert bag(got, *columns) == bag(repeated_text.remove_repeats(docs), *columns)
+
+
+def test_runs_with_one_hash_but_other_bytes_do_not_repeat(docs, monkeypatch):
+    columns = ["doc_id", "n_removed", "kept_sha256"]
+    expected = bag(repeated_text.remove_repeats(docs), *columns)
+    cut = repeated_text.cut_runs
+
+    def collide(*args):
+        gram, run, *rest = cut(*args)
+        return gram, np.zeros_like(run), *rest
+
+    monkeypatch.setattr(repeated_text, "cut_runs", collide)
+    assert bag(repeated_text.remove_repeats(docs), *columns) == expected
+
+
 def test_strings_counted_by_hash_give_the_same_result(docs, monkeypatch):
     columns = ["doc_id", "n_removed", "kept_sha256"]
     sorted_ = bag(repeated_text.remove_repeats(docs), *columns)

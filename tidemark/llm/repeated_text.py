@@ -4,7 +4,7 @@ Sorting every suffix of a corpus would move each byte many times over. Instead,
 the starts of all strings of the wanted length are cut into short runs by their
 content: neighbours that contain the same smallest gram hash. Equal strings fall
 into runs with equal gram hashes, so only runs that share one need a look. Runs
-that are equal as a whole repeat as a whole. The others are sorted as suffixes:
+that are equal as a whole, by two independent hashes, repeat as a whole. The others are sorted as suffixes:
 prefix polynomial hashes and a binary search give the common extension of two
 suffixes, which decides each comparison of a mergesort. Neighbours in the order
 that agree over the whole length are repeats, after a check of their bytes.
@@ -27,6 +27,8 @@ from tidemark.llm.common import documents, map_arrow, stored
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64, endpoint=False)
+#: Other numbers for the bytes, for a second hash that confirms the first.
+CHECK_BYTES = np.random.default_rng(12).integers(0, 2**64, 256, np.uint64, endpoint=False)
 #: Bytes hashed at once, of long texts or of many runs together.
 SLICE = 1 << 20
 #: Bytes of the grams that choose the runs.
@@ -48,10 +50,10 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class PrefixHashes:
     """Polynomial hashes of all prefixes of a byte array; any stretch's hash is one subtraction away."""
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, codes: np.ndarray = BYTES):
         up, self.down = powers(len(text) + 1)
         self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(BYTES[text] * up[:-1], out=self.sums[1:])
+        np.cumsum(codes[text] * up[:-1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray | slice, length: np.ndarray | int) -> np.ndarray:
         return (self.sums[starts + length] - self.sums[starts]) * self.down[starts]
@@ -71,12 +73,12 @@ def window_minimum(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def cut_runs(text: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_runs(text: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Cut all starts of ``length``-byte strings into runs that contain the same gram, the one with the smallest hash.
 
     Of equal grams in a string the last one counts. Returns the gram's hash, a
-    hash of all bytes of the run's strings, the first start, and the number of
-    starts. ``text`` is no longer than SLICE and a string.
+    hash of all bytes of the run's strings, a second one that confirms it, the
+    first start, and the number of starts. ``text`` is no longer than SLICE and a string.
     """
     hashes = PrefixHashes(text)
     at = np.arange(len(text) - gram + 1, dtype=np.uint64)
@@ -85,7 +87,9 @@ def cut_runs(text: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.n
     chosen = places - (window_minimum(grams & ~places | places - at, length - gram + 1) & places)
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
     starts = np.diff(np.append(first, len(chosen)))
-    return grams[chosen[first]], scatter(hashes.of(first, starts + length - 1) + starts.astype(np.uint64)), first, starts
+    run = scatter(hashes.of(first, starts + length - 1) + starts.astype(np.uint64))
+    check = scatter(PrefixHashes(text, CHECK_BYTES).of(first, starts + length - 1)) >> np.uint64(32)
+    return grams[chosen[first]], run, check.astype(np.uint32), first, starts
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
@@ -151,7 +155,9 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-RUNS = "key long, gram long, run long, first int, starts int"
+#: What names a run's bytes: runs that agree in all three count as equal.
+RUN = ["gram", "run", "check"]
+RUNS = "key long, gram long, run long, check int, first int, starts int"
 
 
 def find_runs(docs: DataFrame, length: int) -> DataFrame:
@@ -164,19 +170,19 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
                 for key, value in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
                     text = _bytes(value.as_py())
                     for begin in range(0, len(text) - length + 1, SLICE):
-                        gram, run, first, starts = cut_runs(text[begin : begin + SLICE + length - 1], length, GRAM)
-                        found.append((np.full(len(gram), key), gram.view(np.int64), run.view(np.int64), (first + begin).astype(np.int32), starts.astype(np.int32)))
+                        gram, run, check, first, starts = cut_runs(text[begin : begin + SLICE + length - 1], length, GRAM)
+                        found.append((np.full(len(gram), key), gram.view(np.int64), run.view(np.int64), check.view(np.int32), (first + begin).astype(np.int32), starts.astype(np.int32)))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "gram", "run", "first", "starts"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", *RUN, "first", "starts"])
 
     return map_arrow(docs.select("key", "text"), find, RUNS)
 
 
-STRINGS = "gram long, run long, starts int, many boolean, bytes binary"
+STRINGS = "gram long, run long, check int, starts int, many boolean, bytes binary"
 
 
 def cut_strings(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes of the runs listed in ``wanted``; from a gram with many runs, a hash for each string instead."""
+    """The bytes of the runs listed in ``wanted``; from a gram with many runs, two hashes for each string instead."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -187,15 +193,15 @@ def cut_strings(texts: DataFrame, length: int) -> DataFrame:
                     for w in row["wanted"]:
                         part = text[w["first"] : w["first"] + w["starts"] + length - 1]
                         if w["many"]:
-                            part = scatter(PrefixHashes(part).of(np.arange(w["starts"]), length))
-                        rows.append((w["gram"], w["run"], w["starts"], w["many"], part.tobytes()))
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds, strict=True)], ["gram", "run", "starts", "many", "bytes"])
+                            part = np.stack([PrefixHashes(part, codes).of(np.arange(w["starts"]), length) for codes in (BYTES, CHECK_BYTES)], axis=1)
+                        rows.append((*[w[c] for c in RUN], w["starts"], w["many"], part.tobytes()))
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds, strict=True)], [*RUN, "starts", "many", "bytes"])
 
     return map_arrow(texts, cut, STRINGS)
 
 
-FOUND = "gram long, run long, repeats array<int>"
+FOUND = "gram long, run long, check int, repeats array<int>"
 
 
 def sort_runs(strings: DataFrame, length: int) -> DataFrame:
@@ -213,7 +219,9 @@ def sort_runs(strings: DataFrame, length: int) -> DataFrame:
             edges = np.searchsorted(again, np.append(first, sizes.sum()))
             inside = (again - np.repeat(first, np.diff(edges))).astype(np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[c] for r in rows], pa.int64()) for c in ("gram", "run")] + [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(inside))], ["gram", "run", "repeats"]
+                [pa.array([r[c] for r in rows], kind) for c, kind in zip(RUN, [pa.int64(), pa.int64(), pa.int32()], strict=True)]
+                + [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(inside))],
+                [*RUN, "repeats"],
             )
 
         total = 0
@@ -227,15 +235,15 @@ def sort_runs(strings: DataFrame, length: int) -> DataFrame:
         if held:
             yield flush(held)
 
-    return map_arrow(strings.select("gram", "run", "starts", "bytes").repartition("gram").sortWithinPartitions("gram"), sort, FOUND)
+    return map_arrow(strings.select(*RUN, "starts", "bytes").repartition("gram").sortWithinPartitions("gram"), sort, FOUND)
 
 
 def count_strings(strings: DataFrame) -> DataFrame:
     """As ``sort_runs``, by counting the hashes of single strings: no gram's runs meet in one task."""
-    hashes = strings.select("gram", "run", F.posexplode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("at", "_"), F.col("bytes"))
-    hashes = hashes.select("gram", "run", "at", F.substring("bytes", F.col("at") * 8 + 1, F.lit(8)).alias("string"))
+    hashes = strings.select(*RUN, F.posexplode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("at", "_"), F.col("bytes"))
+    hashes = hashes.select(*RUN, "at", F.substring("bytes", F.col("at") * 16 + 1, F.lit(16)).alias("string"))
     again = hashes.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    return hashes.join(again, "string").groupBy("gram", "run").agg(F.collect_list("at").alias("repeats"))
+    return hashes.join(again, "string").groupBy(*RUN).agg(F.collect_list("at").alias("repeats"))
 
 
 OUT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -250,25 +258,28 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
     kept_sha256 (of the bytes that are left). With ``keep_text`` text follows,
     as what is left of it; characters cut in two are dropped. Null texts count
     as empty. Rows that are equal in text remove each other if long enough.
+    A column of ``docs`` that has the name of a new one gives way to it.
     """
-    keyed = docs.withColumn("key", F.xxhash64("text", F.lit(1)))  # equal texts lose equal stretches
+    new = [c.split()[0] for c in OUT.split(", ")]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *new)]
+    keyed = docs.select(F.struct(*others).alias("row"), "text", F.xxhash64("text", F.lit(1)).alias("key"))  # equal texts lose equal stretches
     runs = stored(find_runs(keyed, length), "text_runs")
-    grams = runs.groupBy("gram").agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high")).where("n > 1")
-    shared = stored(runs.join(grams.select("gram", (F.col("low") != F.col("high")).alias("mixed")), "gram"), "shared_runs")
-    mixed = shared.where("mixed").groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "starts")).alias("at"))
+    differ = (F.min("run") != F.max("run")) | (F.min("check") != F.max("check"))
+    grams = runs.groupBy("gram").agg(F.count("*").alias("n"), differ.alias("mixed")).where("n > 1")
+    shared = stored(runs.join(grams.select("gram", "mixed"), "gram"), "shared_runs")
+    mixed = shared.where("mixed").groupBy(*RUN).agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "starts")).alias("at"))
     mixed = stored(mixed, "mixed_runs")
     many = mixed.groupBy("gram").agg((F.count("*") > SORTED_RUNS).alias("many"))
-    wanted = mixed.join(many, "gram").groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct("gram", "run", "at.first", "at.starts", "many")).alias("wanted"))
+    wanted = mixed.join(many, "gram").groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(*RUN, "at.first", "at.starts", "many")).alias("wanted"))
     texts = keyed.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
     strings = stored(cut_strings(texts, length), "run_strings")
     found = sort_runs(strings.where("not many"), length).union(count_strings(strings.where("many")))
     # A run that occurs twice repeats as a whole; of the others, the starts just found do.
-    partly = mixed.join(found, ["gram", "run"], "left").select("gram", "run", F.when(F.col("n") == 1, F.coalesce("repeats", F.array().cast("array<int>"))).alias("repeats"))
+    partly = mixed.join(found, RUN, "left").select(*RUN, F.when(F.col("n") == 1, F.coalesce("repeats", F.array().cast("array<int>"))).alias("repeats"))
     whole = shared.where("not mixed").select("key", "first", "starts", F.lit(None).cast("array<int>").alias("repeats"))
-    rest = shared.where("mixed").join(partly, ["gram", "run"]).select("key", "first", "starts", "repeats").where("repeats is null or size(repeats) > 0")
+    rest = shared.where("mixed").join(partly, RUN).select("key", "first", "starts", "repeats").where("repeats is null or size(repeats) > 0")
     spans = whole.union(rest).dropDuplicates(["key", "first"]).groupBy("key").agg(F.collect_list(F.struct("first", "starts", "repeats")).alias("spans"))
-    others = [c for c in docs.columns if c != "text"]
-    joined = keyed.join(spans, "key", "left").select(F.struct(*others).alias("row"), "text", "spans")
+    joined = keyed.join(spans, "key", "left").select("row", "text", "spans")
     schema = "row " + joined.schema["row"].dataType.simpleString() + ", " + OUT + (", text string" if keep_text else "")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,7 +304,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_text: bool = False)
                 names = ["row", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"][: 6 if keep_text else 5]
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *columns][: len(names)], names)
 
-    return map_arrow(joined, remove, schema).select("row.*", *[c.split()[0] for c in schema.split(", ") if c.split()[0] in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "text")][-(5 if keep_text else 4) :])
+    return map_arrow(joined, remove, schema).select("row.*", *new, *["text"] * keep_text)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
