@@ -151,12 +151,29 @@ def test_keyed_export_round_trip(spark, scale):
 
 def test_writer_starts_a_new_workbook_at_the_row_limit(spark, tmp_path):
     df = spark.range(0, 25, numPartitions=1).selectExpr("cast(id as int) as id", "cast(id as string) as val")
-    written = X.write_workbooks(df, str(tmp_path / "out"), max_rows=10).collect()
-    assert sorted(r["rows"] for r in written) == [5, 10, 10]
-    back = X.typed_rows(X.read_workbooks(X.load_workbook_files(spark, str(tmp_path / "out"))), [("id", "int"), ("val", "string")])
+    X.export_to_xlsx(df, str(tmp_path / "out"), max_rows=10)
+    raw = X.read_workbooks(X.load_workbook_files(spark, str(tmp_path / "out")))
+    assert sorted(r["count"] for r in raw.where("not is_header").groupBy("path").count().collect()) == [5, 10, 10]
+    back = X.typed_rows(raw, [("id", "int"), ("val", "string")])
     assert sorted(r["id"] for r in back.collect()) == list(range(25))
 
 
+def test_a_failed_export_leaves_no_workbook(spark, tmp_path):
+    folder = tmp_path / "out"
+    X.export_to_xlsx(spark.range(3).selectExpr("id", "'a' as val"), str(folder))
+    seen = lambda: sorted(r["path"] for r in X.load_workbook_files(spark, str(folder)).select("path").collect())
+    before = seen()
+    assert before and len(before) == len(list(folder.iterdir()))
+    # Other tasks finish their workbooks; the one with id 70 fails.
+    broken = spark.range(0, 80, numPartitions=8).selectExpr("id", "if(id = 70, raise_error('made up for the test'), 'a') as val")
+    with pytest.raises(Exception, match="made up for the test"):
+        X.export_to_xlsx(broken, str(folder))
+    assert seen() == before
+    with pytest.raises(Exception, match="append"):
+        spark.range(3).write.format("xlsx").mode("overwrite").save(str(folder))
+    assert seen() == before
+
+
 def test_workbook_checks_are_consistent(spark):
     d = data_dir("sf0.01")
     rejected = dict(spark_rows(TP.workbook_rejects(spark, d)))

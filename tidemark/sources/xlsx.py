@@ -11,9 +11,7 @@ executors.
 
 from __future__ import annotations
 
-import os
 import re
-import uuid
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -22,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
-from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, read_sheet, write_workbook
+from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, read_sheet
+from tidemark.sources.xlsx_sink import WorkbookSink
 
 SHEET = "sheet1"
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -49,7 +48,6 @@ _IMPORT_ARROW = pa.schema(
         ("reason", pa.string()),
     ]
 )
-WRITTEN_SCHEMA = "path string, rows long"
 
 
 def _batches(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -167,55 +165,6 @@ def typed_rows(raw: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     )
 
 
-def _write_batches(folder: str, sheet: str, header: list[str], max_rows: int):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-        from pyspark import TaskContext
-
-        filesystem, root = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(root, recursive=True)
-        part = TaskContext.get().partitionId()
-        buffer: list[tuple] = []
-        written: list[tuple] = []
-
-        def flush():
-            name = f"part-{part:05d}-{len(written):04d}.xlsx"
-            final = f"{root}/{name}"
-            staging = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(staging) as out:
-                out.write(write_workbook(sheet, header, buffer))
-            filesystem.move(staging, final)
-            written.append((final, len(buffer)))
-            buffer.clear()
-
-        for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                buffer.append(row)
-                if len(buffer) >= max_rows:
-                    flush()
-        if buffer:
-            flush()
-        yield from _batches(written, pa.schema([("path", pa.string()), ("rows", pa.int64())]))
-
-    return write
-
-
-def write_workbooks(
-    df: DataFrame, folder: str, sheet: str = SHEET, max_rows: int = MAX_SHEET_ROWS - 1
-) -> DataFrame:
-    """Write ``df`` as ``.xlsx`` workbooks under ``folder``: per partition one
-    workbook, or a new one before a sheet would pass its row limit. Each
-    sheet has the column names as its header row and no index column.
-    Returns (path, rows) of the written workbooks once an action runs.
-
-    File names depend only on the partition and the workbook number, so a
-    retried task rewrites the same files instead of adding copies.
-    """
-    ship_package(df.sparkSession)
-    header = list(df.columns)
-    return df.mapInArrow(_write_batches(folder, sheet, header, max_rows), WRITTEN_SCHEMA)
-
-
 def load_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks in ``folder`` as ``(path, modification_time, length, content)``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
@@ -227,6 +176,8 @@ def load_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def export_to_xlsx(df: DataFrame, folder: str, sheet: str = SHEET, max_rows: int = MAX_SHEET_ROWS - 1) -> int:
-    """Write ``df`` to workbooks under ``folder``; returns the number written."""
-    return write_workbooks(df, folder, sheet, max_rows).count()
+def export_to_xlsx(df: DataFrame, folder: str, sheet: str = SHEET, max_rows: int = MAX_SHEET_ROWS - 1) -> None:
+    """Add ``df`` to ``folder`` as workbooks, which all appear once every task is done."""
+    ship_package(df.sparkSession)
+    df.sparkSession.dataSource.register(WorkbookSink)
+    df.write.format(WorkbookSink.name()).mode("append").options(sheet=sheet, maxRows=max_rows).save(folder)
