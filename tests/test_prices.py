@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_bag, duck_rows, spark_rows
 from tidemark.operators import history_checks as checks
 from tidemark.operators.intervals import point_in_interval_join
+from tidemark.operators.ordering import with_slices
 from tidemark.operators.scd2 import HISTORY_COLUMNS, scd2_apply, scd2_as_of, scd2_build, scd2_current, scd2_latest_answer
 from tidemark.plans import prices as P
 from tidemark.plans import prices_sql as S
@@ -190,6 +191,25 @@ def test_build_equals_one_change_at_a_time_model(spark):
     assert got == model_history(rows)
 
 
+def test_slices_of_a_hot_key_are_even(spark):
+    """Most rows in one week, some spread over years, and one far-off end."""
+    week = "timestamp_ntz'2025-01-06' + make_interval(0, 0, 0, 0, 0, 0, id * 30)"
+    years = "timestamp_ntz'2015-01-01' + make_interval(0, 0, 0, id % 3650)"
+    ts = f"case when id = 0 then timestamp_ntz'2999-12-31 23:59:59' when id % 10 = 0 then {years} else {week} end"
+    df = spark.range(20_000).selectExpr("'hot' as name", f"{ts} as ts").union(spark.sql("select 'cold', timestamp_ntz'2025-01-06'"))
+    for limit in (1000, 100):
+        spark.conf.set("tidemark.hotKeyRows", str(limit))
+        try:
+            sliced = with_slices(df, ["name"], "ts")
+            slices = sliced.where("name = 'hot'").groupBy("_slice").agg(F.count("*").alias("n"), F.min("ts").alias("a"), F.max("ts").alias("b"))
+            rows = slices.orderBy("_slice").collect()
+            assert [r["_slice"] for r in sliced.where("name = 'cold'").collect()] == [0]
+        finally:
+            spark.conf.unset("tidemark.hotKeyRows")
+        assert sum(r["n"] for r in rows) == 20_000 and max(r["n"] for r in rows) <= 2 * 20_000 / 64
+        assert all(x["b"] < y["a"] for x, y in zip(rows, rows[1:]))
+
+
 def test_replay_equals_batch_by_batch_model(spark):
     d = data_dir("odd")
     stored = duck_rows("select name, price, start_dt, end_dt from price_history", d)

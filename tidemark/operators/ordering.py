@@ -7,11 +7,13 @@ time slices, run the window per (key, slice), and stitch the slices together
 through a small per-slice summary:
 
 1. ``with_slices`` counts rows per key (a partial aggregate, so the hot key
-   never meets in one task). Keys above ``tidemark.hotKeyRows`` rows get
-   ``k`` equal-width slices of their time range; all other keys get slice 0.
-   At most ``MAX_BROADCAST_HOT_KEYS`` hot-key rows are read on the driver and
-   broadcast; beyond that the statistics join as an ordinary shuffle join,
-   which adaptive execution splits when skewed.
+   never meets in one task). Keys above ``tidemark.hotKeyRows`` rows are cut at
+   quantiles of their times, so a sale week or a far-off end date does not fill
+   one slice; very hot keys get equal-width slices between two quantiles. All
+   other keys get slice 0. The cuts of at most ``MAX_BROADCAST_HOT_KEYS`` keys
+   with names of at most ``MAX_BROADCAST_KEY_CHARS`` characters in all are read
+   on the driver and broadcast; beyond that they join as an ordinary shuffle
+   join, which adaptive execution splits when skewed.
 2. The window runs per (key, slice), which are balanced by construction.
 3. The first/last row (for neighbours) or the total (for running sums) of
    every slice is aggregated, scanned across the slices of a key (one row per
@@ -27,6 +29,8 @@ hash so they do not pile up either.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +38,12 @@ from pyspark.sql import functions as F
 from tidemark.session import hot_key_rows
 
 SLICE = "_slice"
-MAX_BROADCAST_HOT_KEYS = 20_000
+MAX_BROADCAST_HOT_KEYS = 2_000
+MAX_BROADCAST_KEY_CHARS = 8_000_000
+# Parts of a hot key with about equally many rows. The outermost cuts leave out
+# one row in 10,000 at either end, which would stretch the slices between them.
+PARTS = 64
+QUANTILES = [0.0001, *[i / PARTS for i in range(1, PARTS)], 0.9999]
 # Slices per hot key relative to its row count; time is rarely uniform.
 OVERSPLIT = 4
 NULL_KEY_SPREAD = 256
@@ -64,34 +73,39 @@ def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str])
     spark = df.sparkSession
     limit = hot_key_rows(spark)
     keys = list(keys)
-    stats = (
-        df.where(~_any_null(keys))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-        .where(F.col("_n") > limit)
-        .select(*keys, "_lo", "_hi", F.ceil(F.col("_n") * OVERSPLIT / limit).cast("long").alias("_k"))
-    )
-    hot_rows = stats.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not hot_rows:
-        none = F.lit(None)
-        joined = df.withColumns({"_lo": none.cast("timestamp_ntz"), "_hi": none.cast("timestamp_ntz"), "_k": none.cast("long")})
-    elif len(hot_rows) <= MAX_BROADCAST_HOT_KEYS:
-        joined = df.join(F.broadcast(spark.createDataFrame(hot_rows, schema=stats.schema)), on=keys, how="left")
-    else:
-        joined = df.join(stats, on=keys, how="left")
-    span = F.expr("timestampdiff(MICROSECOND, _lo, _hi)").cast("double") + 1.0
-    offset = F.expr(f"timestampdiff(MICROSECOND, _lo, `{ts}`)").cast("double")
-    hot_slice = F.least(F.floor(offset * F.col("_k") / span), F.col("_k") - 1)
-    null_slice = (
-        F.pmod(F.xxhash64(*spread), F.lit(NULL_KEY_SPREAD)) if spread else F.lit(0)
+    counts = df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+    hot = counts.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
+    if not hot:
+        null_only = F.when(_any_null(keys), _null_slice(spread)).otherwise(F.lit(0))
+        return df.withColumn(SLICE, null_only.cast("int")), False
+    small = len(hot) <= MAX_BROADCAST_HOT_KEYS and sum(len(str(r[k])) for r in hot for k in keys) <= MAX_BROADCAST_KEY_CHARS
+    if small:
+        counts = F.broadcast(spark.createDataFrame(hot, counts.schema))
+    cuts = df.select(*keys, ts).join(counts, on=keys).groupBy(*keys).agg(
+        F.percentile_approx(ts, QUANTILES, 20_000).alias("_cuts"),
+        F.ceil(F.max("_n") * OVERSPLIT / limit / PARTS).alias("_k"),
     )
+    if small:
+        cuts = F.broadcast(spark.createDataFrame(cuts.collect(), cuts.schema))
+    joined = df.join(cuts, on=keys, how="left")
+    # The part is the number of inner cuts at or before the row.
+    passed = [(F.col(ts) >= F.col("_cuts")[i]).cast("int") for i in range(1, PARTS)]
+    joined = joined.withColumn("_part", reduce(add, passed))
+    joined = joined.withColumns({"_lo": F.col("_cuts")[F.col("_part")], "_hi": F.col("_cuts")[F.col("_part") + 1]})
+    span = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")).cast("double") + 1.0
+    offset = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col(ts)).cast("double")
+    within = F.greatest(F.lit(0), F.least(F.floor(offset * F.col("_k") / span), F.col("_k") - 1))
     slice_col = (
-        F.when(_any_null(keys), null_slice)
+        F.when(_any_null(keys), _null_slice(spread))
         .when(F.col("_k").isNull() | F.col(ts).isNull(), F.lit(0))
-        .otherwise(hot_slice)
+        .otherwise(F.col("_part") * F.col("_k") + within)
         .cast("int")
     )
-    return joined.withColumn(SLICE, slice_col).drop("_lo", "_hi", "_k"), bool(hot_rows)
+    return joined.withColumn(SLICE, slice_col).drop("_cuts", "_k", "_part", "_lo", "_hi"), True
+
+
+def _null_slice(spread: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread), F.lit(NULL_KEY_SPREAD)) if spread else F.lit(0)
 
 
 def with_neighbor(

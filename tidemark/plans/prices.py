@@ -111,9 +111,17 @@ def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("at", "change_id", "name", "price")
 
 
+def history_of(history: DataFrame, changes: DataFrame, names: DataFrame) -> DataFrame:
+    """The history with all changes applied, of the given names only. No name's
+    versions depend on another's, so the rest is left out before anything is chained."""
+    asked = names.where(F.col("name").isNotNull()).select("name").distinct()
+    stored, log = (df.join(asked, "name", "left_semi") for df in (history, changes))
+    return scd2_apply(stored, log).select(*HISTORY_COLUMNS)
+
+
 def _probe_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = read_table(spark, data_dir, "price_probes").select("probe_id", "name", "at")
-    versions = maintained_history(spark, data_dir)
+    versions = history_of(stored_history(spark, data_dir), change_log(spark, data_dir), probes)
     return point_in_interval_join(probes, versions, "name", "at", "start_dt", "end_dt")
 
 
@@ -137,8 +145,8 @@ def price_probe_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history_of_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    asked = read_table(spark, data_dir, "price_probes").where(F.col("name").isNotNull()).select("name")
-    return maintained_history(spark, data_dir).join(asked, on="name", how="left_semi").select(*HISTORY_COLUMNS)
+    asked = read_table(spark, data_dir, "price_probes")
+    return history_of(stored_history(spark, data_dir), change_log(spark, data_dir), asked)
 
 
 def price_diff_between_instants(spark: SparkSession, data_dir: str) -> DataFrame:
