@@ -79,8 +79,9 @@ def dedup_change_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 def history_bucket(buckets: int) -> Column:
     """Bucket of a history row: by name, so a product's versions and all
     copies of its changes share one; rows without a name (never re-chained)
-    are spread by change_id."""
-    return F.pmod(F.xxhash64(F.coalesce(F.col("name"), F.col("change_id").cast("string"))), F.lit(buckets))
+    are spread by change_id and price."""
+    nameless = F.xxhash64("change_id", "price")
+    return F.pmod(F.when(F.col("name").isNull(), nameless).otherwise(F.xxhash64("name")), F.lit(buckets))
 
 
 def history_stream(
@@ -159,15 +160,19 @@ def current_price_stream(
     The current row of a name is its change with the greatest
     ``(ts, change_id)``; stored open rows stand until the name's first
     change. Each batch is an upsert: the batch's latest change per name is
-    merged with the current rows of those names only. Copies of a change
-    cannot raise the maximum, so a replayed batch changes nothing."""
+    merged with the current rows of those names only, and only their buckets
+    (``tidemark.historyBuckets``) are rewritten. Copies of a change cannot
+    raise the maximum, so a replayed batch changes nothing."""
     table = VersionedTable(spark, os.path.join(root, "current"))
+    count = table.bucket_count() or history_buckets(spark)
+    bucket = history_bucket(count)
     if not table.exists():
         opened = stored.where(is_open("end_dt")).select(
             "name", "price", F.lit(None).cast("bigint").alias("change_id"), "start_dt",
             F.lit(None).cast("timestamp_ntz").alias("_ts"),
         )
-        table.commit(opened, "stored open versions", batch=-1)
+        opened = opened.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        table.commit_buckets(opened, [], "stored open versions", batch=-1, bucket_count=count)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.holds_batch(checkpoint, batch_id):
@@ -176,7 +181,8 @@ def current_price_stream(
             "name", "price", "change_id", (F.col("ts") + F.expr("INTERVAL 1 SECOND")).alias("start_dt"),
             F.col("ts").alias("_ts"),
         )
-        current = table.read()
+        buckets = [r[0] for r in changes.select(bucket.alias("_b")).distinct().collect()]
+        current = table.read_buckets(buckets)
         named = changes.where(F.col("name").isNotNull())
         touched = named.select("name").distinct()
         contenders = current.join(touched, on="name", how="left_semi").unionByName(named)
@@ -188,7 +194,8 @@ def current_price_stream(
         nxt = current.join(touched, on="name", how="left_anti").unionByName(merged).unionByName(
             unnamed.select(*CURRENT_COLUMNS, "_ts")
         )
-        table.commit(nxt, f"batch {batch_id}", batch=batch_id, stream=checkpoint)
+        nxt = nxt.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        table.commit_buckets(nxt, buckets, f"batch {batch_id}", batch=batch_id, bucket_count=count, stream=checkpoint)
 
     _run(_source(spark, source, CHANGE_SCHEMA, files_per_batch), checkpoint, upsert)
     return table.read().select(*CURRENT_COLUMNS)
