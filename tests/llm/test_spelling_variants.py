@@ -5,7 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidemark.llm.spelling_variants import spelling_variants, word_counts
+from tidemark.llm.spelling_variants import near_words, spelling_variants, word_counts
 
 
 def one_edit(a, b):
@@ -55,3 +55,10 @@ def test_words_of_whole_texts(spark):
 @given(st.text("ab", max_size=5), st.text("ab", max_size=5))
 def test_the_plain_comparison_is_symmetric(a, b):
     assert one_edit(a, b) == one_edit(b, a)
+
+
+def test_words_are_never_gathered_on_the_driver(spark):
+    """Files of words are small next to the words in memory, so their size must not invite a broadcast."""
+    words = spark.createDataFrame([("kitten", 50), ("kiten", 5), ("mitten", 60)], "word string, n long")
+    for frame in (near_words(words, "abcd"), spelling_variants(words)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,9 @@ Letters are hashed to a few symbols, which keeps such pairs near or makes them
 equal. So the full one-edit neighbourhoods of the reduced words, over a small
 alphabet, lead to all near words; the pairs that meet are then compared letter by
 letter.
+
+Stored words are several times larger in memory than their files let Spark expect.
+So joins ask for a sort-merge join, which never gathers the words on the driver.
 """
 
 from __future__ import annotations
@@ -79,7 +82,7 @@ def near_words(words: DataFrame, symbols: str) -> DataFrame:
     asking = coded.select("word", "n", F.explode(neighbourhood(F.col("code"), symbols)).alias("key"), "code")
     found = coded.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.xxhash64("code").alias("key"), F.col("code").alias("near_code"))
     once = (F.col("code") != F.col("near_code")) | (F.col("word") < F.col("near"))
-    pairs = asking.join(found, "key").where(once & (F.levenshtein("word", "near", 1) == 1))
+    pairs = asking.join(found.hint("merge"), "key").where(once & (F.levenshtein("word", "near", 1) == 1))
     ends = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(ends))
 
@@ -89,7 +92,7 @@ def last_forms(links: DataFrame) -> DataFrame:
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("further"))
         links = stored(
-            links.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
+            links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
             "spelling_roots",
         )
         if links.where("moved").isEmpty():
@@ -112,11 +115,11 @@ def spelling_variants(counts: DataFrame, least_length: int = 6, least_count: int
     symbols = SYMBOLS[: max(4, math.ceil(words.count() ** (1 / max(1, least_length))))]
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), F.col("near").alias("form")))
     nearest = near_words(words, symbols).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    known = words.join(nearest, "word", "left")
+    known = words.join(nearest.hint("merge"), "word", "left")
     usual = -F.col("best.minus_n") >= times * F.col("n")
     known = stored(
         known.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("best.form")).alias("form"), F.when(usual, -F.col("best.minus_n")).alias("form_n")),
         "spelling_forms",
     )
     roots = last_forms(known.where("form is not null").select("word", F.col("form").alias("root")))
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
