@@ -6,7 +6,8 @@ log file is written, after its data write succeeded, so readers never see a
 half-written version, and the previous version stays readable for a retry.
 A version is one folder, a folder added to those before, or a map from bucket
 number to folder; a bucketed commit rewrites only the buckets it touches and
-links the rest.
+links the rest. A version can also be an earlier one with input that is still to
+be merged into it, which readers do; then a commit writes no more than its input.
 The log is read and written through ``pyarrow.fs``, so local, HDFS and
 object-store paths work and a commit costs no Spark job.
 """
@@ -114,6 +115,21 @@ class VersionedTable:
         df.write.parquet(path)
         self._append({"added": path}, note, batch, stream)
 
+    def append_unmerged(self, df: DataFrame, note: str = "append", batch: int | None = None, stream: str | None = None) -> None:
+        """Commit ``df`` as input that readers merge into the last version written as a whole."""
+        path = os.path.join(self.root, "versions", uuid.uuid4().hex)
+        df.write.parquet(path)
+        latest = self._entry(None)
+        base = latest.get("base", latest["version"])
+        self._append({"base": base, "unmerged": [*latest.get("unmerged", []), path]}, note, batch, stream)
+
+    def parts(self, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """A version's rows as last written as a whole, and the input to merge into them, if any."""
+        entry = self._entry(version)
+        if "unmerged" not in entry:
+            return self.read(entry["version"]), None
+        return self.read(entry["base"]), self.spark.read.parquet(*entry["unmerged"])
+
     def _paths(self, version: int) -> list[str]:
         """The folders of a version, with those that it was appended to."""
         found = []
@@ -201,6 +217,8 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The latest committed version, or the given earlier one."""
         entry = self._entry(version)
+        if "unmerged" in entry:
+            raise ValueError(f"version {entry['version']} has input to merge: read its parts")
         if "buckets" in entry:
             return self.read_buckets(None, entry["version"])
         return self.spark.read.parquet(*self._paths(entry["version"]))
@@ -210,7 +228,7 @@ class VersionedTable:
         the next version. Nothing is copied, and the versions after it stay
         readable, so a restore can itself be undone."""
         entry = self._entry(version)
-        layout = {k: entry[k] for k in ("path", "paths", "buckets", "schema", "bucket_count") if k in entry}
+        layout = {k: entry[k] for k in ("path", "paths", "buckets", "schema", "bucket_count", "base", "unmerged") if k in entry}
         if "added" in entry:
             layout = {"paths": self._paths(version)}
         return self._append(layout, note or f"restore of version {version}", None)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.session import new_run_dir
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+#: Size of the files that a stream takes in one batch.
+BATCH_BYTES = 128 * 2**20
 
 
 def _rows(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +33,16 @@ def folder_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return _rows(spark, reader.load(folder), folder)
 
 
-def folder_file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """The same files as a stream in the order of their times; old files may arrive late."""
+def folder_file_stream(spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same files as a stream in the order of their times; old files may arrive late.
+
+    A batch takes so many files, or by default files of ``BATCH_BYTES`` in all, so
+    that a backlog of small files doesn't cost a batch for every few of them.
+    """
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
     # Files older than the newest one by more than maxFileAge would be passed over.
-    reader = reader.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+    reader = reader.option("maxFileAge", "36500d")
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return _rows(spark, reader.load(folder), folder)
 
 
