@@ -199,3 +199,19 @@ def test_phonetic_guides_are_no_part_of_a_text(spark):
         for name in old.namelist():
             new.writestr(name, re.sub("<is><t[^>]*>PLACE</t></is>", item, old.read(name).decode()))
     assert read_sheet(changed.getvalue(), "sheet1")[1][1] == ["1", "東京"]
+
+
+def test_long_sheets_are_written_and_read_in_little_memory():
+    """Made-up rows; as a whole, their elements would take over 50 MB."""
+    import io
+    import tracemalloc
+
+    from tidemark.sources import xlsx_codec
+
+    tracemalloc.start()
+    out = io.BytesIO()
+    xlsx_codec.stream_workbook(out, "sheet1", ["id", "val"], ((i, f"v{i}") for i in range(30_000)))
+    assert sum(numeric[0] for _, _, numeric in xlsx_codec.iter_sheet(out.getvalue(), "sheet1")) == 30_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000

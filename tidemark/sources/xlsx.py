@@ -11,6 +11,7 @@ executors.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import ship_package
-from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, read_sheet
+from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, iter_sheet, read_sheet
 from tidemark.sources.xlsx_sink import WorkbookSink
 
 SHEET = "sheet1"
+#: Sheet rows that a task hands on at once.
+BATCH_ROWS = 10_000
 INT_MIN, INT_MAX = -2147483648, 2147483647
 VAL_LIMIT = 10
 _TEXT_INT = re.compile(r" *([+-]?[0-9]+) *")
@@ -64,9 +67,9 @@ def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]
 def _decode_batches(sheet: str, keep_blank: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in _each_file(batches):
-            rows = read_sheet(content, sheet, keep_blank)
-            out = [(path, n, n == 1, cells, numeric) for n, cells, numeric in rows or []]
-            yield from _batches(out, _RAW_ARROW)
+            rows = iter_sheet(content, sheet, keep_blank) or iter(())
+            while part := list(itertools.islice(rows, BATCH_ROWS)):
+                yield from _batches([(path, n, n == 1, cells, numeric) for n, cells, numeric in part], _RAW_ARROW)
 
     return decode
 

@@ -11,6 +11,7 @@ being stopped when its job fails may leave a file in the hidden folder.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.types import StructType
 
 from tidemark.plans.store import filesystem
-from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, write_workbook
+from tidemark.sources.xlsx_codec import MAX_SHEET_ROWS, stream_workbook
 
 
 @dataclass
@@ -63,22 +64,12 @@ class WorkbookWriter(DataSourceArrowWriter):
         files, _, staging = self._places()
         files.create_dir(staging, recursive=True)
         attempt = f"{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}"
-        rows: list[tuple] = []
         names: list[str] = []
-
-        def flush() -> None:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        for first in rows:
             names.append(f"part-{attempt}-{len(names):04d}.xlsx")
             with files.open_output_stream(f"{staging}/{names[-1]}") as out:
-                out.write(write_workbook(self.sheet, self.header, rows))
-            rows.clear()
-
-        for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                rows.append(row)
-                if len(rows) >= self.max_rows:
-                    flush()
-        if rows:
-            flush()
+                stream_workbook(out, self.sheet, self.header, itertools.chain([first], itertools.islice(rows, self.max_rows - 1)))
         return StagedWorkbooks(names)
 
     def commit(self, messages: list[StagedWorkbooks | None]) -> None:
