@@ -22,12 +22,16 @@ through a small per-slice summary:
    does not shuffle the big side again. When no key was cut, there is
    nothing to stitch and this step is left out of the plan.
 
+The window's tasks get ``TASK_ROWS`` rows each where the session's number of
+shuffle partitions would give them more, so a task's memory doesn't grow with the log.
+
 Rows with a NULL key never chain to each other; their slice is spread by a
 hash so they do not pile up either.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -47,6 +51,7 @@ QUANTILES = [0.0001, *[i / PARTS for i in range(1, PARTS)], 0.9999]
 # Slices per hot key relative to its row count; time is rarely uniform.
 OVERSPLIT = 4
 NULL_KEY_SPREAD = 256
+TASK_ROWS = 500_000
 
 
 def _any_null(keys: Sequence[str]) -> Column:
@@ -67,17 +72,22 @@ def with_slices(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[st
     return _sliced(df, keys, ts, spread)[0]
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str]) -> tuple[DataFrame, bool]:
-    """``with_slices`` and whether any key was cut into several slices; when
-    none was, the per-slice summaries would stitch nothing and are skipped."""
+def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str]) -> tuple[DataFrame, bool, int]:
+    """``with_slices``, whether any key was cut into several slices, and the
+    number of rows. When no key was cut, the per-slice summaries would stitch
+    nothing and are skipped."""
     spark = df.sparkSession
     limit = hot_key_rows(spark)
     keys = list(keys)
-    counts = df.where(~_any_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
-    hot = counts.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    is_hot = ~_any_null(keys) & (F.col("_n") > limit)
+    counts = per_key.where(is_hot)
+    # There are at most as many hot keys as the limit goes into the rows.
+    found = F.slice(F.collect_list(F.when(is_hot, F.struct(*keys, "_n"))), 1, MAX_BROADCAST_HOT_KEYS + 1)
+    rows, hot = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)), found).first()
     if not hot:
         null_only = F.when(_any_null(keys), _null_slice(spread)).otherwise(F.lit(0))
-        return df.withColumn(SLICE, null_only.cast("int")), False
+        return df.withColumn(SLICE, null_only.cast("int")), False, rows
     small = len(hot) <= MAX_BROADCAST_HOT_KEYS and sum(len(str(r[k])) for r in hot for k in keys) <= MAX_BROADCAST_KEY_CHARS
     if small:
         counts = F.broadcast(spark.createDataFrame(hot, counts.schema))
@@ -101,7 +111,14 @@ def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str])
         .otherwise(F.col("_part") * F.col("_k") + within)
         .cast("int")
     )
-    return joined.withColumn(SLICE, slice_col).drop("_cuts", "_k", "_part", "_lo", "_hi"), True
+    return joined.withColumn(SLICE, slice_col).drop("_cuts", "_k", "_part", "_lo", "_hi"), True, rows
+
+
+def _dealt(sliced: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Deal the slices to more tasks than usual if those would get too many rows."""
+    tasks = math.ceil(rows / TASK_ROWS)
+    usual = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartition(tasks, *by) if tasks > usual else sliced
 
 
 def _null_slice(spread: Sequence[str]) -> Column:
@@ -127,9 +144,13 @@ def with_neighbor(
     """
     keys, order, carry = list(keys), list(order), list(carry)
     fields = order + [c for c in carry if c not in order]
-    pre, split = _sliced(df, keys, order[0], spread)
+    pre, split, rows = _sliced(df, keys, order[0], spread)
     part = keys + [SLICE]
-    sliced = pre.repartition(*part).dropDuplicates(part + list(dedup_on)) if dedup_on is not None else pre
+    # A slice that is 0 everywhere is no column to deal by: the window would not see it and shuffle again.
+    by = part if split or spread else keys
+    sliced = _dealt(pre if dedup_on is None else pre.repartition(*part), by, rows)
+    if dedup_on is not None:
+        sliced = sliced.dropDuplicates(part + list(dedup_on))
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     step = F.lead if direction == "next" else F.lag
@@ -168,7 +189,7 @@ def with_running_sums(
     are only scanned within their slice; callers give them their own meaning.
     """
     keys, order = list(keys), list(order)
-    sliced, split = _sliced(df, keys, order[0], spread)
+    sliced, split, rows = _sliced(df, keys, order[0], spread)
     part = keys + [SLICE]
     tmp = {out: f"_v_{i}" for i, out in enumerate(values)}
     if how == "sum":
@@ -186,7 +207,7 @@ def with_running_sums(
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     across = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inner = sliced.withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
+    inner = _dealt(sliced, part if split or spread else keys, rows).withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
     if not split:
         no_offset = {f"_off{t}": F.lit(None).cast(sliced.schema[t].dataType) for t in tmp.values()}
         joined = inner.withColumns(no_offset)
