@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tests.helpers import assert_same_bag, spark_rows
+from tidemark.operators.intervals import summary_at
 from tidemark.plans.catalog import apply_price_lists
 
 OPEN = dt.datetime(2999, 12, 31, 23, 59, 59)
@@ -35,3 +36,20 @@ def test_each_file_is_one_update(spark, tmp_path):
     found = apply_price_lists(history, str(tmp_path / "lists"), str(tmp_path / "run"))
     assert_same_bag(spark_rows(found), [tuple(v) for v in table])
     assert spark_rows(spark.read.parquet(str(tmp_path / "run" / "quarantine"))) == [("/b/2.csv", 6, "bad_int")]
+
+
+def test_intervals_are_read_once(spark):
+    """A history is costly to build, so no pass over its bounds may build it again. The rows are made up."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    schema = "s timestamp_ntz, e timestamp_ntz, v int"
+    rows = spark.sql("select timestamp_ntz'2025-01-01' + make_dt_interval(id) s, timestamp_ntz'2999-12-31' e, cast(id as int) v from range(50)")
+    asked = spark.sql("select timestamp_ntz'2025-01-11' at")
+    found = summary_at(asked, rows.mapInArrow(counted, schema), "at", "s", "e", "v").collect()
+    assert [tuple(r)[1:] for r in found] == [(11, 55, 0, 10)]
+    assert seen.value == 50

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_running_sums
+from tidemark.session import new_run_dir
 
 LEVEL_ZERO_US = 1_000_000
 ORIGIN = "1900-01-01 00:00:00"
@@ -86,7 +87,7 @@ def summary_at(points: DataFrame, intervals: DataFrame, at: str, start: str, end
     right half until the end has. So each interval counts in two pieces, each
     instant looks at one piece per level, and running totals over a piece in
     time order (backwards in right halves) give the answer. Pieces with very
-    many rows are cut into slices like any hot key.
+    many rows are cut into slices like any hot key. The intervals are read once.
     """
     origin = F.lit(ORIGIN).cast("timestamp_ntz")
     micros = lambda c: F.timestamp_diff("MICROSECOND", origin, F.col(c))
@@ -94,18 +95,26 @@ def summary_at(points: DataFrame, intervals: DataFrame, at: str, start: str, end
     level = F.length(F.bin(F.col("s").bitwiseXOR(F.col("e")))) - 1
     iv = iv.withColumn("lvl", F.when(F.col("s") == F.col("e"), 0).otherwise(level))
     ends = F.when(F.col("s") == F.col("e"), F.array("s")).otherwise(F.array("s", "e"))
-    marks = iv.select("lvl", F.explode(ends).alias("x"), "v", F.lit(0).alias("asks"))
+    spark = intervals.sparkSession
+
+    def written(df: DataFrame) -> DataFrame:
+        path = new_run_dir(spark, "summary_at")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    # Bounds at one instant count as one row, such as the far-off end of all open versions.
+    v = F.col("v")
+    sums = {"n": F.count("*"), "known": F.count(v), "total": F.sum(v.cast("long")), "high": F.max(v), "low": F.max(-v.cast("long"))}
+    marks = written(iv.select("lvl", F.explode(ends).alias("x"), "v").groupBy("lvl", "x").agg(*[c.alias(f"at_{k}") for k, c in sums.items()]))
     instants = points.where(F.col(at).isNotNull()).select(F.col(at).alias("at")).distinct()
-    levels = F.broadcast(iv.select("lvl").distinct())  # at most one per bit of a long
+    levels = F.broadcast(marks.select("lvl").distinct())  # at most one per bit of a long
     asked = instants.select(micros("at").alias("x"), F.lit(0).alias("one")).join(levels.withColumn("one", F.lit(0)), "one").drop("one")
-    rows = marks.unionByName(asked.withColumns({"v": F.lit(None).cast(intervals.schema[value].dataType), "asks": F.lit(1)}))
+    rows = marks.withColumn("asks", F.lit(0)).unionByName(asked.withColumn("asks", F.lit(1)), allowMissingColumns=True)
     rows = rows.withColumn("piece", F.expr("shiftright(x, lvl)"))
     # Right halves, which have odd numbers, run backwards.
     rows = rows.withColumn("t", F.timestamp_add("MICROSECOND", F.when(F.col("piece") % 2 == 0, F.col("x")).otherwise(-F.col("x")), origin))
-    known = F.col("v").isNotNull()
-    sums = {"n": F.col("asks") == 0, "known": known, "total": F.coalesce("v", F.lit(0))}
-    rows = with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], sums)
-    rows = with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], {"high": F.col("v"), "low": -F.col("v").cast("long")}, how="max")
+    rows = written(with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], {k: F.col(f"at_{k}") for k in ("n", "known", "total")}))
+    rows = with_running_sums(rows, ["lvl", "piece"], ["t", "asks"], {k: F.col(f"at_{k}") for k in ("high", "low")}, how="max")
     found = rows.where("asks = 1").groupBy("x").agg(*[F.sum(c).alias(c) for c in ("n", "known", "total")], F.max("high").alias("high"), F.max("low").alias("low"))
     kind = intervals.schema[value].dataType
     return instants.withColumn("x", micros("at")).join(found, "x", "left").select(
