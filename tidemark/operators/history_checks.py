@@ -123,11 +123,12 @@ def late_change_bounds(history: DataFrame, changes: DataFrame, key: str = "name"
     latest ``ts`` of the key in earlier batches and the latest stored open
     ``start_dt`` minus one second (NULL when neither exists).
 
-    The per-batch maxima are aggregated first, so the running maximum over
-    batches scans one row per (key, batch), however hot the key.
+    The per-batch maxima, which copies of a change can't alter, are aggregated
+    first, so the running maximum over batches scans one row per (key, batch),
+    however hot the key, and the changes meet both bounds in one join.
     """
-    rows = distinct_changes(changes.where(F.col(key).isNotNull()))
-    per_batch = rows.groupBy(key, "batch_no").agg(F.max("ts").alias("_batch_max"))
+    named = changes.where(F.col(key).isNotNull())
+    per_batch = named.groupBy(key, "batch_no").agg(F.max("ts").alias("_batch_max"))
 
     earlier = Window.partitionBy(key).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     bounds = per_batch.select(key, "batch_no", F.max("_batch_max").over(earlier).alias("_earlier_ts"))
@@ -136,8 +137,8 @@ def late_change_bounds(history: DataFrame, changes: DataFrame, key: str = "name"
         .groupBy(key)
         .agg(minus_one_second(F.max("start_dt")).alias("_stored_ts"))
     )
-    with_bounds = rows.join(bounds, on=[key, "batch_no"], how="left").join(stored, on=key, how="left")
-    return with_bounds.withColumn("bound_ts", F.greatest("_earlier_ts", "_stored_ts")).drop("_earlier_ts", "_stored_ts")
+    both = bounds.join(stored, on=key, how="left").select(key, "batch_no", F.greatest("_earlier_ts", "_stored_ts").alias("bound_ts"))
+    return distinct_changes(named).join(both, on=[key, "batch_no"], how="left")
 
 
 def late_changes(history: DataFrame, changes: DataFrame, key: str = "name") -> DataFrame:

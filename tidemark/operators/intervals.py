@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import with_running_sums
-from tidemark.session import new_run_dir
+from tidemark.session import written_once
 
 LEVEL_ZERO_US = 1_000_000
 ORIGIN = "1900-01-01 00:00:00"
@@ -95,12 +95,7 @@ def summary_at(points: DataFrame, intervals: DataFrame, at: str, start: str, end
     level = F.length(F.bin(F.col("s").bitwiseXOR(F.col("e")))) - 1
     iv = iv.withColumn("lvl", F.when(F.col("s") == F.col("e"), 0).otherwise(level))
     ends = F.when(F.col("s") == F.col("e"), F.array("s")).otherwise(F.array("s", "e"))
-    spark = intervals.sparkSession
-
-    def written(df: DataFrame) -> DataFrame:
-        path = new_run_dir(spark, "summary_at")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+    written = lambda df: written_once(df, "summary_at")
 
     # Bounds at one instant count as one row, such as the far-off end of all open versions.
     v = F.col("v")

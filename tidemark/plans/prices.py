@@ -43,7 +43,7 @@ from tidemark.operators.scd2 import (
 )
 from tidemark.operators.tables import insert_defaults as fill_defaults
 from tidemark.plans.store import VersionedTable
-from tidemark.session import new_run_dir, read_table
+from tidemark.session import new_run_dir, read_table, written_once
 
 AS_OF = "2025-02-14 12:00:00"
 PERIOD = ("2025-02-01 00:00:00", "2025-02-28 23:59:59.999999")
@@ -206,12 +206,13 @@ def replayed_history(history: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     second, so lateness is a per-(name, batch) running maximum. Changes that
     are applied then arrive in ``(ts, batch_no, change_id)`` order, which is
     the order of batch-by-batch application, so the replay is one chaining
-    pass over the applied changes.
+    pass over the applied changes. The changes are written with their bounds,
+    as several steps read them.
     """
-    bounded = checks.late_change_bounds(history, changes)
+    cols = ["change_id", "name", "price", "ts", "batch_no"]
+    bounded = written_once(checks.late_change_bounds(history, changes).select(*cols, "bound_ts"), "replayed_history")
     is_late = F.coalesce(F.col("ts") < F.col("bound_ts"), F.lit(False))
     late = bounded.where(is_late)
-    cols = ["change_id", "name", "price", "ts", "batch_no"]
     applied = bounded.where(~is_late).select(*cols).unionByName(
         distinct_changes(changes.where(F.col("name").isNull())).select(*cols)
     )

@@ -56,6 +56,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "runs", job, uuid.uuid4().hex)
 
 
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that steps that share it don't each build it again."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
