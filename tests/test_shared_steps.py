@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tidemark.operators.repair import repair_history
 from tidemark.plans import prices as P
 
 HISTORY = "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz"
@@ -12,6 +13,10 @@ def day(n):
     return dt.datetime(2025, 1, n)
 
 
+def plan_of(df, kind):
+    return getattr(df._jdf.queryExecution(), kind)().toString()
+
+
 def test_replay_reads_the_change_log_once(spark, tmp_path):
     log = [(1, "a", 5, day(5), day(5), 1), (1, "a", 5, day(5), day(5), 1), (2, "a", 6, day(3), day(6), 2), (3, "a", 7, day(7), day(7), 2)]
     spark.createDataFrame(log, CHANGES).write.parquet(str(tmp_path / "log"))
@@ -20,3 +25,12 @@ def test_replay_reads_the_change_log_once(spark, tmp_path):
     assert [(r.change_id, r.bound_ts) for r in late.collect()] == [(2, day(5))]
     assert sorted(r.change_id or 0 for r in replayed.collect()) == [0, 1, 3]
     assert not [f for f in late.inputFiles() if "/log/" in f]
+
+
+def test_repair_builds_the_chain_once(spark):
+    second = dt.timedelta(seconds=1)
+    rows = [(1, "a", 5, day(1), day(2)), (2, "a", 6, day(1), day(3)), (2, "a", 6, day(1), day(3)), (3, "a", 7, day(4), day(5))]
+    repaired, dropped = repair_history(spark.createDataFrame(rows, "change_id bigint, " + HISTORY))
+    assert {(r.change_id, r.end_dt) for r in repaired.collect()} == {(2, day(4) - second), (3, dt.datetime(2999, 12, 31, 23, 59, 59))}
+    assert {(r.change_id, r.copies, r.reason) for r in dropped.collect()} == {(1, 1, "same_start"), (2, 1, "same_start")}
+    assert "Aggregate" not in plan_of(repaired, "optimizedPlan")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timestamps import minus_one_second, open_ts, plus_one_second
 from tidemark.operators.ordering import with_neighbor
 from tidemark.operators.scd2 import HISTORY_COLUMNS
+from tidemark.session import written_once
 
 
 def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,15 +24,19 @@ def repair_history(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     named = history.where("name is not null")
     started = named.where("start_dt is not null")
     best = F.max(F.struct("change_id", "end_dt", "price")).alias("best")
-    kept = started.groupBy("name", "start_dt").agg(best).select("best.change_id", "name", "best.price", "start_dt", "best.end_dt")
-    followed = with_neighbor(kept, ["name"], ["start_dt"], out="next")
+    kept = started.groupBy("name", "start_dt").agg(best, F.count("*").alias("n"))
+    kept = written_once(kept.select("best.change_id", "name", "best.price", "start_dt", "best.end_dt", "n"), "repair_history")
+    followed = written_once(with_neighbor(kept, ["name"], ["start_dt"], out="next"), "repair_history")
     hasty = F.coalesce(F.col("next.start_dt") < plus_one_second("start_dt"), F.lit(False))
     chained = with_neighbor(followed.where(~hasty).drop("next"), ["name"], ["start_dt"], out="next")
     end = F.coalesce(minus_one_second("next.start_dt"), open_ts())
     repaired = chained.withColumn("end_dt", end).select(*HISTORY_COLUMNS)
 
     copies = lambda df, n: df.select(*HISTORY_COLUMNS, F.lit(n).cast("long").alias("copies"))
-    repeated = copies(started, 1).unionByName(copies(kept, -1)).groupBy(*HISTORY_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    # Only starts that several versions share have any to drop.
+    shared = kept.where("n > 1")
+    several = started.join(shared.select("name", "start_dt"), ["name", "start_dt"], "left_semi")
+    repeated = copies(several, 1).unionByName(copies(shared, -1)).groupBy(*HISTORY_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
     dropped = (
         copies(named.where("start_dt is null"), 1).withColumn("reason", F.lit("no_start"))
         .unionByName(repeated.withColumn("reason", F.lit("same_start")))
