@@ -1,9 +1,11 @@
 """Steps that several outputs share run once, and their work is spread over tasks."""
 
 import datetime as dt
+import os
 
 from tidemark.operators.repair import repair_history
 from tidemark.plans import prices as P
+from tidemark.plans import transfer as TP
 
 HISTORY = "name string, price int, start_dt timestamp_ntz, end_dt timestamp_ntz"
 CHANGES = "change_id bigint, name string, price int, ts timestamp_ntz, received_at timestamp_ntz, batch_no int"
@@ -34,3 +36,11 @@ def test_repair_builds_the_chain_once(spark):
     assert {(r.change_id, r.end_dt) for r in repaired.collect()} == {(2, day(4) - second), (3, dt.datetime(2999, 12, 31, 23, 59, 59))}
     assert {(r.change_id, r.copies, r.reason) for r in dropped.collect()} == {(1, 1, "same_start"), (2, 1, "same_start")}
     assert "Aggregate" not in plan_of(repaired, "optimizedPlan")
+
+
+def test_workbooks_of_one_file_go_to_several_tasks(spark, tmp_path):
+    # Random bytes made up for the test stand for workbooks.
+    rows = [(f"/{i}.xlsx", bytearray(os.urandom(200_000))) for i in range(40)]
+    spark.createDataFrame(rows, "path string, content binary").coalesce(1).write.parquet(str(tmp_path / "workbooks.parquet"))
+    sizes = TP.workbooks(spark, str(tmp_path)).rdd.glom().map(len).collect()
+    assert sum(sizes) == 40 and max(sizes) < 40

@@ -15,7 +15,8 @@ from tidemark.sources import xlsx as X
 
 
 def workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "workbooks")
+    """The incoming workbooks, dealt to tasks by path: as stored, thousands of small ones would be decoded by one task."""
+    return read_table(spark, data_dir, "workbooks").repartition("path")
 
 
 def xlsx_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,10 @@ def _batches(rows: list[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
 
 
 def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Only one workbook at a time is copied out of its batch."""
     for batch in batches:
-        yield from zip(batch.column("path").to_pylist(), batch.column("content").to_pylist())
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            yield path.as_py(), content.as_py()
 
 
 def _decode_batches(sheet: str, keep_blank: bool):
