@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
+from tidemark.operators import keyed_events as E
 from tidemark.operators.repair import repair_history
 from tidemark.plans import prices as P
 from tidemark.plans import transfer as TP
@@ -44,3 +47,20 @@ def test_workbooks_of_one_file_go_to_several_tasks(spark, tmp_path):
     spark.createDataFrame(rows, "path string, content binary").coalesce(1).write.parquet(str(tmp_path / "workbooks.parquet"))
     sizes = TP.workbooks(spark, str(tmp_path)).rdd.glom().map(len).collect()
     assert sum(sizes) == 40 and max(sizes) < 40
+
+
+def test_merging_events_shuffles_them_once(spark, tmp_path):
+    requests = spark.range(100).select(
+        F.col("id").alias("request_id"), F.lit("insert").alias("op"), "id", F.lit("x").alias("val"), F.lit(day(1)).alias("requested_at")
+    )
+    E.request_events(requests).write.parquet(str(tmp_path / "events"))
+    events = spark.read.parquet(str(tmp_path / "events"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = E.merge_events(events.where("request_id < 50"), events.unionByName(events))
+        assert merged.count() == 100
+        # One shuffle of the events known already and one of the fresh ones.
+        assert plan_of(merged, "executedPlan").count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -55,8 +55,9 @@ def merge_events(known: DataFrame, fresh: DataFrame) -> DataFrame:
     ids = ["feed", "request_id", "path", "row_num"]
     same = [F.coalesce(c, F.lit("" if c == "path" else -1)).alias(f"_{c}") for c in ids]
     held = known.where(F.col("feed") != START).select(*same)
-    # Keys without nulls let the join be an ordinary equi-join.
-    fresh = fresh.dropDuplicates(ids).select("*", *same).join(held, [f"_{c}" for c in ids], "left_anti")
+    # Keys without nulls let the join be an ordinary equi-join, and one shuffle serves it and the search for copies.
+    keys = [f"_{c}" for c in ids]
+    fresh = fresh.select(*EVENT_COLUMNS, *same).dropDuplicates(keys).join(held, keys, "left_anti")
     return known.select(*EVENT_COLUMNS).unionByName(fresh.select(*EVENT_COLUMNS))
 
 
