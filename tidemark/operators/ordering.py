@@ -9,21 +9,22 @@ through a small per-slice summary:
 1. ``with_slices`` counts rows per key (a partial aggregate, so the hot key
    never meets in one task). Keys above ``tidemark.hotKeyRows`` rows are cut at
    quantiles of their times, so a sale week or a far-off end date does not fill
-   one slice; very hot keys get equal-width slices between two quantiles. All
-   other keys get slice 0. The cuts of at most ``MAX_BROADCAST_HOT_KEYS`` keys
+   one slice; very hot keys get equal-width slices between two quantiles. Their
+   slices count from 1; all other keys get slice 0. The cuts of at most ``MAX_BROADCAST_HOT_KEYS`` keys
    with names of at most ``MAX_BROADCAST_KEY_CHARS`` characters in all are read
    on the driver and broadcast; beyond that they join as an ordinary shuffle
    join, which adaptive execution splits when skewed.
 2. The window runs per (key, slice), which are balanced by construction.
 3. The first/last row (for neighbours) or the total (for running sums) of
-   every slice is aggregated, scanned across the slices of a key (one row per
+   every slice of a hot key is aggregated, scanned across the slices of a key (one row per
    slice, so tiny even for a hot key), and joined back on (key, slice). The
    window output is already hash partitioned on (key, slice), so the join
    does not shuffle the big side again. When no key was cut, there is
    nothing to stitch and this step is left out of the plan.
 
-The window's tasks get ``TASK_ROWS`` rows each where the session's number of
-shuffle partitions would give them more, so a task's memory doesn't grow with the log.
+The window's tasks get at most about ``TASK_ROWS`` rows each, so a task's memory doesn't
+grow with the log. Their number is set here, as adaptive execution would join small
+partitions by their compressed size, which says little about the rows to sort.
 
 Rows with a NULL key never chain to each other; their slice is spread by a
 hash so they do not pile up either.
@@ -33,8 +34,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ QUANTILES = [0.0001, *[i / PARTS for i in range(1, PARTS)], 0.9999]
 # Slices per hot key relative to its row count; time is rarely uniform.
 OVERSPLIT = 4
 NULL_KEY_SPREAD = 256
-TASK_ROWS = 500_000
+TASK_ROWS = 250_000
 
 
 def _any_null(keys: Sequence[str]) -> Column:
@@ -62,7 +61,7 @@ def _any_null(keys: Sequence[str]) -> Column:
 
 
 def with_slices(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str] = ()) -> DataFrame:
-    """Add ``_slice``: ordered time slices within each hot key, 0 otherwise.
+    """Add ``_slice``: ordered time slices from 1 within each hot key, 0 otherwise.
 
     All rows of a slice precede all rows of the next slice in ``ts`` order,
     and rows with equal ``ts`` always share a slice. ``spread`` names columns
@@ -94,31 +93,37 @@ def _sliced(df: DataFrame, keys: Sequence[str], ts: str, spread: Sequence[str])
     cuts = df.select(*keys, ts).join(counts, on=keys).groupBy(*keys).agg(
         F.percentile_approx(ts, QUANTILES, 20_000).alias("_cuts"),
         F.ceil(F.max("_n") * OVERSPLIT / limit / PARTS).alias("_k"),
-    )
+    ).withColumn("_inner", F.slice("_cuts", 2, PARTS - 1))
     if small:
         cuts = F.broadcast(spark.createDataFrame(cuts.collect(), cuts.schema))
     joined = df.join(cuts, on=keys, how="left")
-    # The part is the number of inner cuts at or before the row.
-    passed = [(F.col(ts) >= F.col("_cuts")[i]).cast("int") for i in range(1, PARTS)]
-    joined = joined.withColumn("_part", reduce(add, passed))
+    # The part is the number of inner cuts at or before the row; rows of other keys have none to compare.
+    passed = F.size(F.filter("_inner", lambda cut: cut <= F.col(ts)))
+    joined = joined.withColumn("_part", F.when(F.col("_k").isNotNull(), passed))
     joined = joined.withColumns({"_lo": F.col("_cuts")[F.col("_part")], "_hi": F.col("_cuts")[F.col("_part") + 1]})
     span = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col("_hi")).cast("double") + 1.0
     offset = F.timestamp_diff("MICROSECOND", F.col("_lo"), F.col(ts)).cast("double")
     within = F.greatest(F.lit(0), F.least(F.floor(offset * F.col("_k") / span), F.col("_k") - 1))
     slice_col = (
         F.when(_any_null(keys), _null_slice(spread))
-        .when(F.col("_k").isNull() | F.col(ts).isNull(), F.lit(0))
-        .otherwise(F.col("_part") * F.col("_k") + within)
+        .when(F.col("_k").isNull(), F.lit(0))
+        .when(F.col(ts).isNull(), F.lit(1))
+        .otherwise(F.col("_part") * F.col("_k") + within + 1)
         .cast("int")
     )
-    return joined.withColumn(SLICE, slice_col).drop("_cuts", "_k", "_part", "_lo", "_hi"), True, rows
+    return joined.withColumn(SLICE, slice_col).drop("_cuts", "_inner", "_k", "_part", "_lo", "_hi"), True, rows
+
+
+def dealt(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Deal the rows by these columns to as many tasks as their number needs, and to all cores."""
+    spark = df.sparkSession
+    cores = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(max(math.ceil(rows / TASK_ROWS), cores), *by)
 
 
-def _dealt(sliced: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
-    """Deal the slices to more tasks than usual if those would get too many rows."""
-    tasks = math.ceil(rows / TASK_ROWS)
-    usual = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartition(tasks, *by) if tasks > usual else sliced
+def _in_hot_keys(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of keys with several slices, the only ones that there is anything to stitch for."""
+    return sliced.where(~_any_null(keys) & (F.col(SLICE) > 0))
 
 
 def _null_slice(spread: Sequence[str]) -> Column:
@@ -148,7 +153,7 @@ def with_neighbor(
     part = keys + [SLICE]
     # A slice that is 0 everywhere is no column to deal by: the window would not see it and shuffle again.
     by = part if split or spread else keys
-    sliced = _dealt(pre if dedup_on is None else pre.repartition(*part), by, rows)
+    sliced = dealt(pre, by, rows)
     if dedup_on is not None:
         sliced = sliced.dropDuplicates(part + list(dedup_on))
     packed = F.struct(*[F.col(c).alias(c) for c in fields])
@@ -162,7 +167,7 @@ def with_neighbor(
     # Copies cannot change a slice's first or last row, so the summary is
     # taken before the shuffle and combined map-side.
     edges = (
-        pre.where(~_any_null(keys))
+        _in_hot_keys(pre, keys)
         .groupBy(*part)
         .agg(edge_agg(packed).alias("_edge"))
         .withColumn("_cross", step("_edge").over(Window.partitionBy(*keys).orderBy(SLICE)))
@@ -207,12 +212,12 @@ def with_running_sums(
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     across = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inner = _dealt(sliced, part if split or spread else keys, rows).withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
+    inner = dealt(sliced, part if split or spread else keys, rows).withColumns({f"_in{t}": agg(t).over(w) for t in tmp.values()})
     if not split:
         no_offset = {f"_off{t}": F.lit(None).cast(sliced.schema[t].dataType) for t in tmp.values()}
         joined = inner.withColumns(no_offset)
         return _combine(joined, tmp, how, zero)
-    totals = sliced.where(~_any_null(keys)).groupBy(*part).agg(*[agg(t).alias(f"_tot{t}") for t in tmp.values()])
+    totals = _in_hot_keys(sliced, keys).groupBy(*part).agg(*[agg(t).alias(f"_tot{t}") for t in tmp.values()])
     offsets = totals.select(*part, *[agg(f"_tot{t}").over(across).alias(f"_off{t}") for t in tmp.values()])
     joined = inner.join(offsets, on=part, how="left")
     return _combine(joined, tmp, how, zero)
