@@ -32,6 +32,24 @@ def test_replay_reads_the_change_log_once(spark, tmp_path):
     assert not [f for f in late.inputFiles() if "/log/" in f]
 
 
+def stored_tables(spark, folder):
+    log = [(1, "a", 5, day(5), day(5), 1), (1, "a", 5, day(5), day(5), 1), (2, "a", 5, day(3), day(6), 2), (3, "b", 7, day(7), day(7), 2)]
+    stored = [("a", 1, day(1), day(4)), ("a", 2, day(2), day(3))]
+    spark.createDataFrame(log, CHANGES).write.parquet(str(folder / "price_changes.parquet"))
+    spark.createDataFrame(stored, HISTORY).write.parquet(str(folder / "price_history.parquet"))
+    return str(folder)
+
+
+def reads_log(df):
+    return any("price_changes" in f for f in df.inputFiles())
+
+
+def test_chain_breaks_build_the_history_once(spark, tmp_path):
+    breaks = P.history_chain_breaks(spark, stored_tables(spark, tmp_path))
+    assert [(r.prev_end_dt, r.next_start_dt) for r in breaks.collect()] == [(day(4), day(2))]
+    assert not reads_log(breaks)
+
+
 def test_repair_builds_the_chain_once(spark):
     second = dt.timedelta(seconds=1)
     rows = [(1, "a", 5, day(1), day(2)), (2, "a", 6, day(1), day(3)), (2, "a", 6, day(1), day(3)), (3, "a", 7, day(4), day(5))]

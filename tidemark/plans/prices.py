@@ -175,7 +175,8 @@ def history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.chain_breaks(maintained_history(spark, data_dir))
+    """The history is written once, as the ordered scan reads it several times."""
+    return checks.chain_breaks(written_once(maintained_history(spark, data_dir), "history_chain_breaks"))
 
 
 def price_previous_change(spark: SparkSession, data_dir: str) -> DataFrame:
