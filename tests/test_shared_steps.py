@@ -50,6 +50,12 @@ def test_chain_breaks_build_the_history_once(spark, tmp_path):
     assert not reads_log(breaks)
 
 
+def test_overlaps_build_the_history_once(spark, tmp_path):
+    overlaps = P.history_overlaps(spark, stored_tables(spark, tmp_path))
+    assert [tuple(r) for r in overlaps.collect()] == [("a", 2)]
+    assert not reads_log(overlaps)
+
+
 def test_repair_builds_the_chain_once(spark):
     second = dt.timedelta(seconds=1)
     rows = [(1, "a", 5, day(1), day(2)), (2, "a", 6, day(1), day(3)), (2, "a", 6, day(1), day(3)), (3, "a", 7, day(4), day(5))]

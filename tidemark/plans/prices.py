@@ -171,7 +171,8 @@ def history_inverted_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.overlap_pairs(maintained_history(spark, data_dir))
+    """The history is written once, as the sweep reads it several times."""
+    return checks.overlap_pairs(written_once(maintained_history(spark, data_dir), "history_overlaps"))
 
 
 def history_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
