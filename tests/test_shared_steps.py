@@ -56,6 +56,13 @@ def test_overlaps_build_the_history_once(spark, tmp_path):
     assert not reads_log(overlaps)
 
 
+def test_change_activity_bounds_the_changes_once(spark, tmp_path):
+    activity = P.price_change_activity(spark, stored_tables(spark, tmp_path))
+    found = {(r.name, r.batch_no): (r.changes, r.late_changes, r.repeated_prices) for r in activity.collect()}
+    assert found == {("a", 1): (1, 0, 1), ("a", 2): (1, 1, 0), ("b", 2): (1, 0, 0)}
+    assert not reads_log(activity)
+
+
 def test_repair_builds_the_chain_once(spark):
     second = dt.timedelta(seconds=1)
     rows = [(1, "a", 5, day(1), day(2)), (2, "a", 6, day(1), day(3)), (2, "a", 6, day(1), day(3)), (3, "a", 7, day(4), day(5))]

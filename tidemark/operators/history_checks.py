@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timestamps import is_open, minus_one_second, plus_one_second
-from tidemark.operators.ordering import with_neighbor, with_running_sums
-from tidemark.operators.scd2 import distinct_changes
+from tidemark.operators.ordering import dealt, with_neighbor, with_running_sums
+from tidemark.session import written_once
 
 
 def open_conflicts(history: DataFrame, key: str = "name") -> DataFrame:
@@ -125,7 +125,8 @@ def late_change_bounds(history: DataFrame, changes: DataFrame, key: str = "name"
 
     The per-batch maxima, which copies of a change can't alter, are aggregated
     first, so the running maximum over batches scans one row per (key, batch),
-    however hot the key, and the changes meet both bounds in one join.
+    however hot the key, and the changes meet both bounds in one join. Copies are
+    equal rows, so they are dropped inside the shuffle of that join.
     """
     named = changes.where(F.col(key).isNotNull())
     per_batch = named.groupBy(key, "batch_no").agg(F.max("ts").alias("_batch_max"))
@@ -138,7 +139,8 @@ def late_change_bounds(history: DataFrame, changes: DataFrame, key: str = "name"
         .agg(minus_one_second(F.max("start_dt")).alias("_stored_ts"))
     )
     both = bounds.join(stored, on=key, how="left").select(key, "batch_no", F.greatest("_earlier_ts", "_stored_ts").alias("bound_ts"))
-    return distinct_changes(named).join(both, on=[key, "batch_no"], how="left")
+    distinct = dealt(named, [key, "batch_no"], changes.count()).dropDuplicates([key, "batch_no", "change_id"])
+    return distinct.join(both, on=[key, "batch_no"], how="left")
 
 
 def late_changes(history: DataFrame, changes: DataFrame, key: str = "name") -> DataFrame:
@@ -156,10 +158,11 @@ def change_activity(history: DataFrame, changes: DataFrame, key: str = "name") -
     price (as in ``unchanged_versions``), with both shares.
 
     Lateness comes from the per-(key, batch) bounds and the previous price
-    from one skew-safe ordered scan, so the log is shuffled once by key
-    before the final aggregate, which is combined map-side.
+    from one skew-safe ordered scan. The bounded changes are written once, as
+    that scan reads them several times.
     """
     bounded = late_change_bounds(history, changes, key).select("change_id", key, "price", "ts", "batch_no", "bound_ts")
+    bounded = written_once(bounded, "change_activity")
     paired = with_neighbor(bounded, [key], ["ts", "change_id"], carry=["price"], direction="prev", out="_prev")
     late = F.coalesce(F.col("ts") < F.col("bound_ts"), F.lit(False))
     repeated = F.coalesce(F.col("price") == F.col("_prev")["price"], F.lit(False))
