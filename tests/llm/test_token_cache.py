@@ -1,5 +1,6 @@
 """Cached word encoding against the library's plain call. The texts are made up for the test."""
 
+import os
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tidemark.llm.common import tokenizer_file
-from tidemark.llm.token_cache import WordEncoder
+from tidemark.llm.token_cache import WordEncoder, encoder
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -19,3 +20,9 @@ def test_texts_with_markers_match_the_plain_call(name):
     expected = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode_all(texts)] == expected
     assert [np.frombuffer(words.encode(t), "<u4").tolist() for t in texts] == expected
+
+
+def test_a_task_encodes_in_one_thread(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    encoder(tokenizer_file("word_bpe_49k.json"))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"

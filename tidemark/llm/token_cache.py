@@ -7,6 +7,7 @@ by the library once per worker, however often it occurs.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -78,7 +79,12 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 def encoder(path: str) -> WordEncoder:
-    """This worker's encoder for a vocabulary file."""
+    """This worker's encoder for a vocabulary file.
+
+    Every core has a task of its own, so threads of the library would only wait
+    for each other. Setting ``TOKENIZERS_PARALLELISM`` beforehand overrides that.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
     return _ENCODERS[path]
