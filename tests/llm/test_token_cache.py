@@ -26,3 +26,14 @@ def test_a_task_encodes_in_one_thread(monkeypatch):
     monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
     encoder(tokenizer_file("word_bpe_49k.json"))
     assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_together_and_without_their_stops(name, monkeypatch):
+    words, calls = WordEncoder(tokenizer_file(name)), []
+    plain = words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: calls.append(len(texts)) or plain(texts))
+    text = "tree, house. tree; house! don't, l'été? x.y 3.5%, tree... Дом: Дом"
+    assert np.frombuffer(words.encode_all([text])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert calls == [1]
+    assert {w.strip() for w in words.known} == {"tree", "house", "don't,", "l'été?", "x", ".y", "3.5%,", "Дом", ",", ".", ";", "!", "...", ":"}
